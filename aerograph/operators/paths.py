@@ -90,10 +90,11 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         n_vertices = e.select(F.explode(F.array("frm", "to")).alias("v")).distinct().count()
         max_rounds = n_vertices + 2
 
-    seeds = roots.select(F.col("root").cast("bigint").alias("root")).distinct()
+    # Roots that are no vertex have no effect; repeated roots count once.
+    ends = e.select(F.explode(F.array("frm", "to")).alias("root"))
+    seeds = (roots.select(F.col("root").cast("bigint").alias("root")).distinct()
+             .join(ends, "root", "left_semi"))
     seeds = seeds.select("root", F.col("root").alias("id"), F.lit(0).cast("bigint").alias("d"))
-    if mode == DISTANCE_HOPS:
-        seeds = seeds.withColumn("d", F.col("d"))
     if mode in (DISTANCE_HOPS, PATH):
         seeds = seeds.withColumn("hops", F.lit(0))
     if mode == PATH:
@@ -149,7 +150,7 @@ def _merge(old: DataFrame, cand: DataFrame, mode: str) -> DataFrame:
     if mode == DISTANCE_HOPS:
         mask = F.lit((1 << _HOP_BITS) - 1).cast("bigint")
         return best.select(*keys, F.shiftright("k", _HOP_BITS).alias("d"),
-                           F.bitwise_and("k", mask).cast("int").alias("hops"),
+                           F.col("k").bitwiseAND(mask).cast("int").alias("hops"),
                            is_new.alias("is_new"))
     return best.select(*keys, F.col("k").alias("d"), is_new.alias("is_new"))
 
