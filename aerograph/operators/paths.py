@@ -60,10 +60,20 @@ class SearchResult:
 
 
 def _prepared_edges(edges: DataFrame, weight: Column, reverse: bool) -> DataFrame:
+    """Lightest edge per ordered pair, with a flag for invalid weights."""
     frm, to = ("dst", "src") if reverse else ("src", "dst")
+    w = weight.cast("double")
+    bad = w.isNull() | F.isnan(w) | (w < 0)
     return (edges.select(F.col(frm).alias("frm"), F.col(to).alias("to"),
-                         weight.cast("bigint").alias("w"))
-            .groupBy("frm", "to").agg(F.min("w").alias("w")))
+                         weight.cast("bigint").alias("w"), bad.alias("bad"))
+            .groupBy("frm", "to").agg(F.min("w").alias("w"), F.max("bad").alias("bad")))
+
+
+def _has_rows(spark, path: str) -> bool:
+    """Whether a partition folder was written (a file-system check, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
@@ -73,22 +83,23 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     """Best distances from every root (or towards it when ``reverse``).
 
     ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
-    ``roots``: a one-column DataFrame ``root`` of vertex ids.
+    ``roots``: a one-column DataFrame ``root`` of vertex ids; ids that are no
+    vertex and repeated ids have no effect.
     Returns state ``(root, id, d[, hops][, path])`` with ``d`` a long.
     ``max_legs`` stops after that many rounds (a leg-limited search);
-    ``max_rounds`` raises ``IterationLimitReached`` when exceeded.
+    ``max_rounds`` (default: vertex count + 1) raises ``IterationLimitReached``.
     """
     spark = edges.sparkSession
     weight = F.col("dist") if weight is None else weight
     scratch = Scratch(spark, label)
-    require_non_negative(edges.select(weight.alias("w")), "w")
 
     edge_path = scratch.path("edges")
     _prepared_edges(edges, weight, reverse).write.parquet(edge_path)
-    e = spark.read.parquet(edge_path)
-    if max_rounds is None:
-        n_vertices = e.select(F.explode(F.array("frm", "to")).alias("v")).distinct().count()
-        max_rounds = n_vertices + 2
+    e_all = spark.read.parquet(edge_path)
+    if e_all.where("bad").limit(1).count() > 0:
+        scratch.drop(edge_path)
+        raise ValueError("edge weights must be non-negative numbers")
+    e = e_all.select("frm", "to", "w")
 
     # Roots that are no vertex have no effect; repeated roots count once.
     ends = e.select(F.explode(F.array("frm", "to")).alias("root"))
@@ -101,14 +112,24 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         seeds = seeds.withColumn("path", F.array(F.col("id")))
     state_cols = seeds.columns
     path = scratch.path("round-0")
-    seeds.withColumn("is_new", F.lit(True)).write.parquet(path)
-    state = spark.read.parquet(path)
+    seeded = seeds.withColumn("is_new", F.lit(True))
+    schema = seeded.schema  # reading with a known schema skips footer discovery each round
+    frontier_schema = seeds.schema
+    seeded.write.partitionBy("is_new").parquet(path)
+    if not _has_rows(spark, f"{path}/is_new=true"):
+        return SearchResult(spark.createDataFrame([], seeds.schema), 0)
+    state = spark.read.schema(schema).parquet(path)
 
     rounds = 0
     while True:
         if max_legs is not None and rounds >= max_legs:
             break
-        frontier = state.where("is_new")
+        if max_rounds is None and rounds >= 64:
+            # Long searches are rare on route networks; only then pay for the bound.
+            max_rounds = ends.distinct().count() + 1
+        if max_rounds is not None and rounds >= max_rounds:
+            raise IterationLimitReached(f"shortest paths did not settle within {max_rounds} rounds")
+        frontier = spark.read.schema(frontier_schema).parquet(f"{path}/is_new=true")
         cand = frontier.join(e, frontier["id"] == e["frm"]).select(
             "root", F.col("to").alias("id"), (F.col("d") + F.col("w")).alias("d"),
             *([(F.col("hops") + 1).alias("hops")] if mode != DISTANCE else []),
@@ -118,14 +139,12 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         merged = _merge(old, cand, mode)
         rounds += 1
         next_path = scratch.path(f"round-{rounds}")
-        merged.write.parquet(next_path)
-        state = spark.read.parquet(next_path)
+        merged.select(*schema.fieldNames()).write.partitionBy("is_new").parquet(next_path)
+        state = spark.read.schema(schema).parquet(next_path)
         scratch.drop(path)
         path = next_path
-        if state.where("is_new").limit(1).count() == 0:
+        if not _has_rows(spark, f"{path}/is_new=true"):
             break
-        if rounds >= max_rounds:
-            raise IterationLimitReached(f"shortest paths did not settle within {max_rounds} rounds")
     return SearchResult(state.select(*state_cols), rounds)
 
 
