@@ -79,7 +79,7 @@ def _has_rows(spark, path: str) -> bool:
 def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
           weight: Column | None = None, reverse: bool = False,
           max_rounds: int | None = None, max_legs: int | None = None,
-          label: str = "paths") -> SearchResult:
+          label: str = "paths", start: DataFrame | None = None) -> SearchResult:
     """Best distances from every root (or towards it when ``reverse``).
 
     ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
@@ -88,6 +88,9 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     Returns state ``(root, id, d[, hops][, path])`` with ``d`` a long.
     ``max_legs`` stops after that many rounds (a leg-limited search);
     ``max_rounds`` (default: vertex count + 1) raises ``IterationLimitReached``.
+    ``start``: an earlier state with an ``is_new`` flag to continue from, for
+    example after edges were added; its ``is_new`` rows form the first frontier
+    and ``roots`` is then ignored.
     """
     spark = edges.sparkSession
     weight = F.col("dist") if weight is None else weight
@@ -113,6 +116,8 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     state_cols = seeds.columns
     path = scratch.path("round-0")
     seeded = seeds.withColumn("is_new", F.lit(True))
+    if start is not None:
+        seeded = start.select(*seeds.columns, F.col("is_new").cast("boolean"))
     schema = seeded.schema  # reading with a known schema skips footer discovery each round
     frontier_schema = seeds.schema
     seeded.write.partitionBy("is_new").parquet(path)

@@ -72,8 +72,8 @@ def _field_checks(fields: Column) -> list[tuple[str, Column, Column]]:
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Validate and type every line.
 
-    Input columns: ``line_id, file_name, landed_at, line``.  Output: those
-    columns except ``line``, plus ``fl_date``, the 17 typed feed fields,
+    Input columns: ``line_id, file_name, landed_at, line`` and optionally
+    ``line_no``.  Output: those columns except ``line``, plus ``fl_date``, the 17 typed feed fields,
     ``accepted`` (boolean), ``reason`` (NULL when accepted) and ``line``
     (kept only for rejected lines, for the quarantine).
     """
@@ -89,8 +89,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             .otherwise(x),
             F.lit("")))
 
+    extra = ["line_no"] if "line_no" in lines.columns else []
     staged = lines.select(
-        "line_id", "file_name", "landed_at", "line",
+        "line_id", "file_name", "landed_at", *extra, "line",
         well_formed.alias("_well_formed"),
         F.when(well_formed, unquoted).alias("_fields"))
     n_fields = F.size("_fields")
@@ -111,7 +112,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     return (staged
             .withColumn("_reason", reason)
             .select(
-                "line_id", "file_name", "landed_at",
+                "line_id", "file_name", "landed_at", *extra,
                 file_operating_date(F.col("file_name")).alias("fl_date"),
                 *typed,
                 F.col("_reason").isNull().alias("accepted"),
