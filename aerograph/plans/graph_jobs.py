@@ -274,3 +274,71 @@ def route_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
 ROUTE_DELAY_STATS_SQL = """SELECT org_id, dest_id, COUNT(*) AS flights, COUNT(arrdelay) AS arrived, AVG(arrdelay) AS avg_arrdelay,
        (COUNT(*) FILTER (WHERE arrdelay > 15))::DOUBLE / NULLIF(COUNT(arrdelay), 0) AS late_share
 FROM flights GROUP BY org_id, dest_id"""
+
+
+def airport_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of airports in the route graph, destination-only ones included."""
+    return g.vertex_ids(g.graph_edges(tables.flights(spark, folder))).agg(
+        F.count(F.lit(1)).alias("airports"))
+
+
+AIRPORT_COUNT_SQL = f"WITH {EDGES_CTE} SELECT COUNT(*) AS airports FROM vertices"
+
+
+def route_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of route edges, parallel edges included."""
+    return g.graph_edges(tables.flights(spark, folder)).agg(F.count(F.lit(1)).alias("routes"))
+
+
+ROUTE_COUNT_SQL = f"WITH {EDGES_CTE} SELECT COUNT(*) AS routes FROM edges"
+
+
+def _max_degree(spark: SparkSession, folder: str, col: str) -> DataFrame:
+    degrees = deg.degree_table(g.graph_edges(tables.flights(spark, folder)))
+    return deg.max_degree(degrees, col).select("id", F.col(col).alias("degree"))
+
+
+def max_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport with most incoming routes, ties to the smaller id."""
+    return _max_degree(spark, folder, "in_degree")
+
+
+def max_out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport with most outgoing routes, ties to the smaller id."""
+    return _max_degree(spark, folder, "out_degree")
+
+
+def max_total_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport with most routes in and out, ties to the smaller id."""
+    return _max_degree(spark, folder, "degree")
+
+
+_DEGREES_CTE = f"""{EDGES_CTE}, ends AS (
+  SELECT src AS id, 0 AS i, 1 AS o FROM edges UNION ALL SELECT dst, 1, 0 FROM edges),
+deg AS (SELECT id, SUM(i)::BIGINT AS in_degree, SUM(o)::BIGINT AS out_degree, COUNT(*) AS degree FROM ends GROUP BY id)"""
+
+MAX_IN_DEGREE_SQL = f"WITH {_DEGREES_CTE} SELECT id, in_degree AS degree FROM deg ORDER BY in_degree DESC, id LIMIT 1"
+MAX_OUT_DEGREE_SQL = f"WITH {_DEGREES_CTE} SELECT id, out_degree AS degree FROM deg ORDER BY out_degree DESC, id LIMIT 1"
+MAX_TOTAL_DEGREE_SQL = f"WITH {_DEGREES_CTE} SELECT id, degree FROM deg ORDER BY degree DESC, id LIMIT 1"
+
+
+def top_incoming_airports(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k airports with most incoming routes, with codes."""
+    _, graph = _graph(spark, folder)
+    return deg.degree_ranking(deg.in_degrees(graph.edges), "in_degree", graph.vertices, k)
+
+
+TOP_INCOMING_AIRPORTS_SQL = f"""WITH {EDGES_CTE}, d AS (SELECT dst AS id, COUNT(*) AS in_degree FROM edges GROUP BY dst)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY in_degree DESC, id) AS INTEGER) AS rank, d.id, v.code, d.in_degree
+FROM d LEFT JOIN vertices v USING (id) QUALIFY rank <= 3"""
+
+
+def top_outgoing_airports(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k airports with most outgoing routes, with codes."""
+    _, graph = _graph(spark, folder)
+    return deg.degree_ranking(deg.out_degrees(graph.edges), "out_degree", graph.vertices, k)
+
+
+TOP_OUTGOING_AIRPORTS_SQL = f"""WITH {EDGES_CTE}, d AS (SELECT src AS id, COUNT(*) AS out_degree FROM edges GROUP BY src)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY out_degree DESC, id) AS INTEGER) AS rank, d.id, v.code, d.out_degree
+FROM d LEFT JOIN vertices v USING (id) QUALIFY rank <= 3"""

@@ -195,3 +195,36 @@ HUB_DISTANCE_MATRIX_SQL = f"""WITH RECURSIVE {EDGES_CTE}, {search_sql(HUBS_SQL,
 SELECT a.root AS from_id, b.root AS to_id, x.s.d::DOUBLE AS distance, x.s.h AS hops
 FROM roots a JOIN roots b ON a.root <> b.root
 LEFT JOIN best x ON x.root = a.root AND x.id = b.root"""
+
+
+def shortest_path_between(spark: SparkSession, folder: str, origin: int | None = None,
+                          destination: int | None = None) -> DataFrame:
+    """The best route between two airports (busiest origin to largest id by default)."""
+    flights, graph = _graph(spark, folder)
+    origin = busiest_origin(flights) if origin is None else origin
+    destination = largest_vertex(graph.edges) if destination is None else destination
+    found = p.shortest_paths_from(graph.edges, graph.vertices, origin)
+    return (found.where(F.col("id") == F.lit(destination).cast("bigint"))
+            .select(F.lit(origin).cast("bigint").alias("origin"), F.col("id").alias("destination"),
+                    "distance", "hops", "path"))
+
+
+SHORTEST_PATH_BETWEEN_SQL = f"""WITH RECURSIVE {EDGES_CTE}, {search_sql(BUSIEST_ORIGIN_SQL, "path")}
+SELECT (SELECT root FROM roots) AS origin, v.id AS destination, b.s.d::DOUBLE AS distance, b.s.h AS hops, b.s.p AS path
+FROM vertices v LEFT JOIN best b ON b.id = v.id
+WHERE v.id = ({LARGEST_VERTEX_SQL}) AND EXISTS (SELECT 1 FROM roots)"""
+
+
+def landmark_distance_between(spark: SparkSession, folder: str, start: int | None = None,
+                              set_name: str = DEFAULT_LANDMARK_SET) -> DataFrame:
+    """Distance from one airport (the busiest origin) to each landmark it can reach."""
+    flights, graph = _graph(spark, folder)
+    start = busiest_origin(flights) if start is None else start
+    marks = landmark_set(tables.landmark_airports(spark, folder), set_name)
+    return (p.landmark_distances(graph.edges, marks)
+            .where(F.col("id") == F.lit(start).cast("bigint"))
+            .select(F.col("id").alias("start_id"), "landmark", "distance"))
+
+
+LANDMARK_DISTANCE_BETWEEN_SQL = f"""WITH RECURSIVE {EDGES_CTE}, {search_sql(CORE_LANDMARKS_SQL, "d", reverse=True)}
+SELECT id AS start_id, root AS landmark, s::DOUBLE AS distance FROM best WHERE id = ({BUSIEST_ORIGIN_SQL})"""

@@ -17,6 +17,8 @@ CASES = [
     (pj.reachable_within_legs, pj.REACHABLE_WITHIN_LEGS_SQL),
     (pj.round_trip_reachability, pj.ROUND_TRIP_REACHABILITY_SQL),
     (pj.hub_distance_matrix, pj.HUB_DISTANCE_MATRIX_SQL),
+    (pj.shortest_path_between, pj.SHORTEST_PATH_BETWEEN_SQL),
+    (pj.landmark_distance_between, pj.LANDMARK_DISTANCE_BETWEEN_SQL),
     (tj.trip_request_itineraries, tj.TRIP_REQUEST_ITINERARIES_SQL),
     (tj.trip_request_fares, tj.TRIP_REQUEST_FARES_SQL),
     (tj.trip_request_landmark_estimates, tj.TRIP_REQUEST_LANDMARK_ESTIMATES_SQL),

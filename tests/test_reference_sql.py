@@ -30,6 +30,13 @@ CASES = [
     (gj.airport_profiles, gj.AIRPORT_PROFILES_SQL),
     (gj.airport_delay_stats, gj.AIRPORT_DELAY_STATS_SQL),
     (gj.route_delay_stats, gj.ROUTE_DELAY_STATS_SQL),
+    (gj.airport_count, gj.AIRPORT_COUNT_SQL),
+    (gj.route_count, gj.ROUTE_COUNT_SQL),
+    (gj.max_in_degree, gj.MAX_IN_DEGREE_SQL),
+    (gj.max_out_degree, gj.MAX_OUT_DEGREE_SQL),
+    (gj.max_total_degree, gj.MAX_TOTAL_DEGREE_SQL),
+    (gj.top_incoming_airports, gj.TOP_INCOMING_AIRPORTS_SQL),
+    (gj.top_outgoing_airports, gj.TOP_OUTGOING_AIRPORTS_SQL),
     (hj.flights_fill_defaults, hj.FLIGHTS_FILL_DEFAULTS_SQL),
     (hj.table_preview, hj.TABLE_PREVIEW_SQL),
     (hj.daily_network_activity, hj.DAILY_NETWORK_ACTIVITY_SQL),
