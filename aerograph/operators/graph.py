@@ -81,6 +81,16 @@ def long_routes(edges: DataFrame, threshold: int = 1000) -> DataFrame:
     return edges.where(F.col("dist") > F.lit(threshold))
 
 
+def route_summary(flights: DataFrame) -> DataFrame:
+    """``(org_id, origin, dest_id, dist, flights)``: flight rows per distinct route record.
+
+    Everything the graph needs (edges, codes, origin pairs, counts) follows
+    from this table, which is far smaller than the flights it summarises.
+    """
+    return flights.groupBy("org_id", "origin", "dest_id", "dist").agg(
+        F.count(F.lit(1)).alias("flights"))
+
+
 @dataclass
 class RouteGraph:
     """Edges and vertices derived from one flight table."""
@@ -93,6 +103,11 @@ class RouteGraph:
         edges = graph_edges(flights)
         return cls(edges, graph_vertices(flights, default_label, edges))
 
+    @classmethod
+    def from_summary(cls, summary: DataFrame, default_label: str | None = None) -> "RouteGraph":
+        """Graph of a ``route_summary`` table (same edges and codes as of its flights)."""
+        return cls.from_flights(summary, default_label)
+
 
 def require_non_negative(edges: DataFrame, weight: str = "dist") -> None:
     """Fail before any output when an edge weight is negative, NULL or NaN."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.operators.history import FLIGHT_KEY
@@ -15,10 +15,13 @@ def newest_per_key(accepted: DataFrame) -> DataFrame:
     Lines with a NULL key part never match anything and are left out.
     """
     keyed = accepted.where(" AND ".join(f"{k} IS NOT NULL" for k in FLIGHT_KEY))
-    # A key holds one line per delivery of its flight, a handful of rows.
-    w = Window.partitionBy(*FLIGHT_KEY).orderBy(F.desc("landed_at"), F.desc("line_id"))
-    return (keyed.withColumn("_n", F.row_number().over(w)).where("_n = 1")
-            .select(*FEED_COLUMNS, "fl_date", F.col("landed_at").alias("loaded_at")))
+    # An aggregate, not a window: partial aggregation keeps a heavily repeated
+    # key from landing in one task.
+    values = [c for c in FEED_COLUMNS if c not in FLIGHT_KEY] + ["landed_at"]
+    best = keyed.groupBy(*FLIGHT_KEY).agg(
+        F.max_by(F.struct(*values), F.struct("landed_at", "line_id")).alias("w"))
+    return best.select(*FLIGHT_KEY, *[F.col(f"w.{c}").alias(c) for c in values]).select(
+        *FEED_COLUMNS, "fl_date", F.col("landed_at").alias("loaded_at"))
 
 
 def merge_flights(history: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -78,9 +78,11 @@ def flight_csv_strict_load(spark: SparkSession, folder: str) -> DataFrame:
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per file delivery: lines, accepted, rejected, header lines, delivery number, line id range."""
     lines = tables.flight_lines(spark, folder)
-    parsed = feed.parse_feed_lines(lines).select("file_name", "landed_at", "line_id", "accepted")
-    header = lines.select("line_id", F.col("line").startswith(HEADER_PREFIX).alias("is_header"))
-    per = (parsed.join(header, "line_id")
+    # A header never passes validation, and rejected lines keep their text.
+    parsed = feed.parse_feed_lines(lines).select(
+        "file_name", "landed_at", "line_id", "accepted",
+        (~F.col("accepted") & F.col("line").startswith(HEADER_PREFIX)).alias("is_header"))
+    per = (parsed
            .groupBy("file_name", "landed_at")
            .agg(F.count(F.lit(1)).alias("lines"),
                 F.count_if("accepted").alias("accepted"),
@@ -101,16 +103,20 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def flight_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge newly landed flight lines into the flight history, one atomic snapshot commit."""
     table = SnapshotTable(spark, Scratch(spark, "flight-history").path("table"))
-    table.commit(tables.flights(spark, folder).select(*tables.FLIGHT_COLUMNS))
+    current = table.read()
+    if current is None:
+        current = tables.flights(spark, folder).select(*tables.FLIGHT_COLUMNS)
     accepted = feed.accepted_lines(tables.flight_lines(spark, folder))
-    return table.commit(m.merge_flights(table.read(), accepted))
+    return table.commit(m.merge_flights(current, accepted))
 
 
 def airport_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add airports seen on flights but missing from the master, as one atomic commit."""
     table = SnapshotTable(spark, Scratch(spark, "airport-master").path("table"))
-    table.commit(tables.airports(spark, folder).select(*tables.AIRPORT_COLUMNS))
-    return table.commit(m.merge_airports(table.read(), tables.flights(spark, folder)))
+    current = table.read()
+    if current is None:
+        current = tables.airports(spark, folder).select(*tables.AIRPORT_COLUMNS)
+    return table.commit(m.merge_airports(current, tables.flights(spark, folder)))
 
 
 AIRPORT_MASTER_UPSERT_SQL = """WITH seen AS (
@@ -130,9 +136,20 @@ def feed_flights(lines: DataFrame) -> DataFrame:
     return h.fill_defaults(feed.accepted_lines(lines))
 
 
+def feed_route_summary(lines: DataFrame, label: str) -> DataFrame:
+    """Parse the lines once into a written ``route_summary`` that the report reads."""
+    spark = lines.sparkSession
+    path = Scratch(spark, label).path("route-summary")
+    g.route_summary(feed_flights(lines)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def network_statistics(flights: DataFrame, threshold: int = 1000, k: int = 3) -> DataFrame:
     """One row: network size, degree maxima and the top hubs by in- and out-degree.
 
+    ``flights`` may be flight rows or their ``route_summary`` (whose ``flights``
+    column then gives the row count).
+
     Every figure is computed as a small tagged row; one global aggregate over
     their union assembles the report, so the result has exactly one row even
     for an empty input and no join of single-row tables is needed.
@@ -157,8 +174,14 @@ def network_statistics(flights: DataFrame, threshold: int = 1000, k: int = 3) ->
         return ranked.select(F.lit(name).alias("metric"), F.col(col).cast("bigint").alias("n"),
                              "id", "code", "rank")
 
+    def total_flights() -> DataFrame:
+        n = F.sum("flights") if "flights" in flights.columns else F.count(F.lit(1))
+        return flights.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("n")).select(
+            F.lit("flights").alias("metric"), "n", F.lit(None).cast("bigint").alias("id"),
+            F.lit(None).cast("string").alias("code"), F.lit(None).cast("int").alias("rank"))
+
     parts = [
-        count("flights", flights),
+        total_flights(),
         count("origin_airports", g.airports_distinct(flights)),
         count("airports", vertices),
         count("routes", edges),
@@ -200,7 +223,8 @@ def network_statistics(flights: DataFrame, threshold: int = 1000, k: int = 3) ->
 
 def network_statistics_report(spark: SparkSession, folder: str) -> DataFrame:
     """The network statistics job end to end, from the landed CSV lines."""
-    return network_statistics(feed_flights(tables.flight_lines(spark, folder)))
+    summary = feed_route_summary(tables.flight_lines(spark, folder), "network-statistics")
+    return network_statistics(summary)
 
 
 def shortest_itinerary(flights: DataFrame, origin: int | None, destination: int | None) -> DataFrame:
@@ -227,18 +251,19 @@ def shortest_itinerary(flights: DataFrame, origin: int | None, destination: int
 
 def shortest_itinerary_report(spark: SparkSession, folder: str) -> DataFrame:
     """The itinerary job end to end: busiest origin of the lines to the largest vertex id."""
-    flights = feed_flights(tables.flight_lines(spark, folder))
-    from aerograph.plans.params import busiest_origin
-    origin = busiest_origin(flights)
-    destination = largest_vertex(g.graph_edges(flights))
-    return shortest_itinerary(flights, origin, destination)
+    summary = feed_route_summary(tables.flight_lines(spark, folder), "itinerary-report")
+    busiest = (summary.groupBy("org_id").agg(F.sum("flights").alias("n"))
+               .orderBy(F.desc("n"), F.asc("org_id")).select("org_id").first())
+    origin = None if busiest is None else busiest[0]
+    destination = largest_vertex(g.graph_edges(summary))
+    return shortest_itinerary(summary, origin, destination)
 
 
 def landmark_distance_report(spark: SparkSession, folder: str, set_name: str = "core",
                              start: int | None = None) -> DataFrame:
     """Distance from one airport (the largest vertex id) to each landmark, from the CSV lines."""
-    flights = feed_flights(tables.flight_lines(spark, folder))
-    edges = g.graph_edges(flights)
+    summary = feed_route_summary(tables.flight_lines(spark, folder), "landmark-report")
+    edges = g.graph_edges(summary)
     start = largest_vertex(edges) if start is None else start
     roots = (g.vertex_ids(edges).where(F.col("id") == F.lit(start).cast("bigint"))
              .select(F.col("id").alias("root")))
