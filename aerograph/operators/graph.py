@@ -64,7 +64,7 @@ def graph_vertices(flights: DataFrame, default_label: str | None = None,
 
 
 def attach_codes(df: DataFrame, vertices: DataFrame, id_col: str, code_col: str) -> DataFrame:
-    """Left-join the code of ``id_col`` from ``vertices``; unknown ids get NULL."""
+    """Left-join the code of ``id_col`` from an ``(id, code)`` table; unknown ids get NULL."""
     lookup = vertices.select(F.col("id").alias(id_col), F.col("code").alias(code_col))
     return df.join(lookup, id_col, "left")
 
@@ -93,15 +93,21 @@ def route_summary(flights: DataFrame) -> DataFrame:
 
 @dataclass
 class RouteGraph:
-    """Edges and vertices derived from one flight table."""
+    """Edges, vertices and departure codes derived from one flight table.
+
+    ``codes`` holds only airports that depart; looking a code up there gives
+    the same answer as the vertex table for any edge endpoint (NULL when the
+    airport never departs) without rebuilding the vertex set.
+    """
 
     edges: DataFrame
     vertices: DataFrame
+    codes: DataFrame
 
     @classmethod
     def from_flights(cls, flights: DataFrame, default_label: str | None = None) -> "RouteGraph":
         edges = graph_edges(flights)
-        return cls(edges, graph_vertices(flights, default_label, edges))
+        return cls(edges, graph_vertices(flights, default_label, edges), departure_codes(flights))
 
     @classmethod
     def from_summary(cls, summary: DataFrame, default_label: str | None = None) -> "RouteGraph":

@@ -39,7 +39,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.functions.expressions import fare_from_units, fare_units
-from aerograph.operators.graph import attach_codes, require_non_negative
+from aerograph.operators.graph import attach_codes
+from aerograph.operators.iterate import path_exists
 from aerograph.session import Scratch
 
 DISTANCE = "distance"
@@ -59,27 +60,24 @@ class SearchResult:
     rounds: int
 
 
-def _prepared_edges(edges: DataFrame, weight: Column, reverse: bool) -> DataFrame:
+def _prepared_edges(edges: DataFrame, weight: Column, reverse: bool,
+                    validate: Column | None = None) -> DataFrame:
     """Lightest edge per ordered pair, with a flag for invalid weights."""
     frm, to = ("dst", "src") if reverse else ("src", "dst")
     w = weight.cast("double")
     bad = w.isNull() | F.isnan(w) | (w < 0)
+    if validate is not None:
+        bad = bad | F.coalesce(validate.cast("double") < 0, F.lit(False))
     return (edges.select(F.col(frm).alias("frm"), F.col(to).alias("to"),
                          weight.cast("bigint").alias("w"), bad.alias("bad"))
             .groupBy("frm", "to").agg(F.min("w").alias("w"), F.max("bad").alias("bad")))
 
 
-def _has_rows(spark, path: str) -> bool:
-    """Whether a partition folder was written (a file-system check, no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
           weight: Column | None = None, reverse: bool = False,
           max_rounds: int | None = None, max_legs: int | None = None,
-          label: str = "paths", start: DataFrame | None = None) -> SearchResult:
+          label: str = "paths", start: DataFrame | None = None,
+          validate: Column | None = None) -> SearchResult:
     """Best distances from every root (or towards it when ``reverse``).
 
     ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
@@ -91,13 +89,15 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     ``start``: an earlier state with an ``is_new`` flag to continue from, for
     example after edges were added; its ``is_new`` rows form the first frontier
     and ``roots`` is then ignored.
+    ``validate``: a further edge column that must not be negative (the
+    distance, when the weight is derived from it).
     """
     spark = edges.sparkSession
     weight = F.col("dist") if weight is None else weight
     scratch = Scratch(spark, label)
 
     edge_path = scratch.path("edges")
-    _prepared_edges(edges, weight, reverse).write.parquet(edge_path)
+    _prepared_edges(edges, weight, reverse, validate).write.parquet(edge_path)
     e_all = spark.read.parquet(edge_path)
     if e_all.where("bad").limit(1).count() > 0:
         scratch.drop(edge_path)
@@ -121,7 +121,7 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     schema = seeded.schema  # reading with a known schema skips footer discovery each round
     frontier_schema = seeds.schema
     seeded.write.partitionBy("is_new").parquet(path)
-    if not _has_rows(spark, f"{path}/is_new=true"):
+    if not path_exists(spark, f"{path}/is_new=true"):
         return SearchResult(spark.createDataFrame([], seeds.schema), 0)
     state = spark.read.schema(schema).parquet(path)
 
@@ -148,8 +148,9 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         state = spark.read.schema(schema).parquet(next_path)
         scratch.drop(path)
         path = next_path
-        if not _has_rows(spark, f"{path}/is_new=true"):
+        if not path_exists(spark, f"{path}/is_new=true"):
             break
+    scratch.drop(edge_path)
     return SearchResult(state.select(*state_cols), rounds)
 
 
@@ -249,9 +250,8 @@ def landmark_hop_counts(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
 def cheapest_fares_from(edges: DataFrame, vertices: DataFrame, origin: int | None) -> DataFrame:
     """``(id, fare, legs)`` for vertices reachable from origin, legs priced 50 + dist/20."""
     roots = _single_root(vertices, origin)
-    require_non_negative(edges)
     state = relax(edges, roots, mode=DISTANCE_HOPS, weight=fare_units(F.col("dist")),
-                  label="fares-from").state
+                  validate=F.col("dist"), label="fares-from").state
     return state.select("id", fare_from_units(F.col("d")).alias("fare"), F.col("hops").alias("legs"))
 
 

@@ -7,7 +7,9 @@
 partitioned on the sort keys, each row takes ``monotonically_increasing_id``
 (partition index in the high bits, position in the low bits), and a
 per-partition row count -- one row per partition -- gives each partition's
-offset.  No window runs over the whole table.
+offset.  The numbered rows are written once and read back, so counts and
+offsets always describe the same partitioning.  No window runs over the
+whole table.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerograph.session import Scratch
+
 _POSITION_BITS = 33
 
 
@@ -32,6 +36,11 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_mid", F.monotonically_increasing_id()))
+    # Written once, so the counts and the rows come from the same partitioning
+    # even if a task is re-run after an executor loss.
+    path = Scratch(spark, "ranking").path("ordered")
+    ordered.write.parquet(path)
+    ordered = spark.read.parquet(path)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a cumulative sum over a table of partition counts.

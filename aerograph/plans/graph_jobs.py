@@ -70,8 +70,8 @@ def airport_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of the origin and destination of every trip request, NULL for unknown ids."""
     _, graph = _graph(spark, folder)
     req = tables.trip_requests(spark, folder).select("request_id", "origin_id", "dest_id")
-    out = g.attach_codes(req, graph.vertices, "origin_id", "origin_code")
-    out = g.attach_codes(out, graph.vertices, "dest_id", "dest_code")
+    out = g.attach_codes(req, graph.codes, "origin_id", "origin_code")
+    out = g.attach_codes(out, graph.codes, "dest_id", "dest_code")
     return out.select("request_id", "origin_id", "origin_code", "dest_id", "dest_code")
 
 
@@ -83,7 +83,7 @@ FROM trip_requests r LEFT JOIN vertices o ON o.id = r.origin_id LEFT JOIN vertic
 def route_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge with the codes of both its ends."""
     _, graph = _graph(spark, folder)
-    return g.route_triplets(graph.edges, graph.vertices)
+    return g.route_triplets(graph.edges, graph.codes)
 
 
 ROUTE_TRIPLETS_SQL = f"""WITH {EDGES_CTE}
@@ -149,7 +149,7 @@ SELECT id, COUNT(*) AS degree FROM (SELECT src AS id FROM edges UNION ALL SELECT
 def in_degree_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every airport with arrivals ranked by incoming routes, ties to the smaller id."""
     _, graph = _graph(spark, folder)
-    return deg.degree_ranking(deg.in_degrees(graph.edges), "in_degree", graph.vertices)
+    return deg.degree_ranking(deg.in_degrees(graph.edges), "in_degree", graph.codes)
 
 
 IN_DEGREE_RANKING_SQL = f"""WITH {EDGES_CTE}, d AS (SELECT dst AS id, COUNT(*) AS in_degree FROM edges GROUP BY dst)
@@ -160,7 +160,7 @@ FROM d LEFT JOIN vertices v USING (id)"""
 def longest_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k longest edges, each with its end codes and a describing sentence."""
     _, graph = _graph(spark, folder)
-    return net.longest_routes(graph.edges, graph.vertices, k)
+    return net.longest_routes(graph.edges, graph.codes, k)
 
 
 LONGEST_ROUTES_SQL = f"""WITH {EDGES_CTE}, top AS (
@@ -325,7 +325,7 @@ MAX_TOTAL_DEGREE_SQL = f"WITH {_DEGREES_CTE} SELECT id, degree FROM deg ORDER BY
 def top_incoming_airports(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k airports with most incoming routes, with codes."""
     _, graph = _graph(spark, folder)
-    return deg.degree_ranking(deg.in_degrees(graph.edges), "in_degree", graph.vertices, k)
+    return deg.degree_ranking(deg.in_degrees(graph.edges), "in_degree", graph.codes, k)
 
 
 TOP_INCOMING_AIRPORTS_SQL = f"""WITH {EDGES_CTE}, d AS (SELECT dst AS id, COUNT(*) AS in_degree FROM edges GROUP BY dst)
@@ -336,7 +336,7 @@ FROM d LEFT JOIN vertices v USING (id) QUALIFY rank <= 3"""
 def top_outgoing_airports(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k airports with most outgoing routes, with codes."""
     _, graph = _graph(spark, folder)
-    return deg.degree_ranking(deg.out_degrees(graph.edges), "out_degree", graph.vertices, k)
+    return deg.degree_ranking(deg.out_degrees(graph.edges), "out_degree", graph.codes, k)
 
 
 TOP_OUTGOING_AIRPORTS_SQL = f"""WITH {EDGES_CTE}, d AS (SELECT src AS id, COUNT(*) AS out_degree FROM edges GROUP BY src)

@@ -37,10 +37,9 @@ def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
 def fares(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Cheapest fare and its fewest legs for every request."""
-    g.require_non_negative(edges)
     roots = requests.select(F.col("origin_id").alias("root"))
     state = p.relax(edges, roots, mode=p.DISTANCE_HOPS, weight=fare_units(F.col("dist")),
-                    label="trip-fares").state
+                    validate=F.col("dist"), label="trip-fares").state
     answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
                            fare_from_units(F.col("d")).alias("fare"), F.col("hops").alias("legs"))
     return (requests.join(answers, ["origin_id", "dest_id"], "left")

@@ -109,15 +109,19 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
     typed = [F.when(F.col("_reason").isNull(), value).alias(name)
              for name, _, value in checks]
-    return (staged
-            .withColumn("_reason", reason)
-            .select(
+    parsed = (staged
+              .withColumn("_reason", reason)
+              .select(
                 "line_id", "file_name", "landed_at", *extra,
                 file_operating_date(F.col("file_name")).alias("fl_date"),
                 *typed,
                 F.col("_reason").isNull().alias("accepted"),
                 F.col("_reason").alias("reason"),
                 F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line")))
+    # A one-row generator ends the parse: filters on its output (accepted,
+    # reason, ...) cannot be pushed below it, which would otherwise copy the
+    # field-splitting expression into every check and run it many times a row.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 ACCEPTED_COLUMNS = ["line_id", "file_name", "landed_at", "fl_date"] + [n for n, _ in FEED_FIELDS]
@@ -145,3 +149,32 @@ def fail_on_rejects(parsed: DataFrame) -> DataFrame:
                        "rejected feed line %s in %s: %s",
                        F.col("line_id").cast("string"), F.col("file_name"), F.col("reason"))))
     return parsed.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard")
+
+
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Landed CSV text files as feed lines, ready for ``parse_feed_lines``.
+
+    ``file_name`` is each file's path and ``landed_at`` its modification time;
+    ``line_id`` is unique within this read.  Text files carry no line numbers
+    once split across tasks, so ``line_no`` is NULL.
+    """
+    raw = spark.read.text(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"))
+
+
+def read_flight_csv(spark, path: str, strict: bool = False) -> DataFrame:
+    """Typed flight rows from headerless 17-field CSV files.
+
+    With ``strict`` the first malformed line fails the job, as a FAILFAST
+    reader does; otherwise malformed lines are left out (see
+    ``rejected_lines`` for why).
+    """
+    parsed = parse_feed_lines(read_feed_files(spark, path))
+    if strict:
+        parsed = fail_on_rejects(parsed)
+    return parsed.where("accepted").select(*ACCEPTED_COLUMNS)
