@@ -24,7 +24,7 @@ def propagate_min(links: DataFrame, labels: DataFrame, label: str = "components"
     """
     spark = links.sparkSession
     store = store or RoundStore(spark, label)
-    links = store.keep(links.select("frm", "to").distinct(), f"links-{store.round + 1}")
+    links = store.keep_for_joins(links.select("frm", "to").distinct(), f"links-{store.round + 1}")
     state = store.write(labels.select("id", "label", F.lit(True).alias("is_new")))
     while store.changed():
         frontier = store.frontier()

@@ -26,9 +26,9 @@ Three kinds of state are kept:
 
 The number of rounds is the most legs on any best path plus one, not the
 number of vertices.  Weights must be non-negative; the job checks this before
-it starts.  Joins are ordinary equi-joins: the planner broadcasts the edge
-table when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-and otherwise shuffles, with adaptive skew handling for hub airports.
+it starts.  The edge table, which meets the frontier every round, is
+broadcast when its written size is within a checked bound and shuffle-joined
+otherwise, with adaptive skew handling for hub airports.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.expressions import fare_from_units, fare_units
 from aerograph.operators.graph import attach_codes
-from aerograph.operators.iterate import path_exists
+from aerograph.operators.iterate import broadcast_if_small, path_exists
 from aerograph.session import Scratch
 
 DISTANCE = "distance"
@@ -102,10 +102,13 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     if e_all.where("bad").limit(1).count() > 0:
         scratch.drop(edge_path)
         raise ValueError("edge weights must be non-negative numbers")
-    e = e_all.select("frm", "to", "w")
+    # The edge table meets the frontier every round: broadcast it when its
+    # measured size allows, otherwise shuffle-join (adaptive skew splitting
+    # then spreads hub airports over several tasks).
+    e = broadcast_if_small(spark, e_all.select("frm", "to", "w"), edge_path)
 
     # Roots that are no vertex have no effect; repeated roots count once.
-    ends = e.select(F.explode(F.array("frm", "to")).alias("root"))
+    ends = e_all.select(F.explode(F.array("frm", "to")).alias("root"))
     seeds = (roots.select(F.col("root").cast("bigint").alias("root")).distinct()
              .join(ends, "root", "left_semi"))
     seeds = seeds.select("root", F.col("root").alias("id"), F.lit(0).cast("bigint").alias("d"))
