@@ -54,7 +54,7 @@ def _field_checks(fields: Column) -> list[tuple[str, Column, Column]]:
     """(name, is_valid, typed_value) per feed field, from the unquoted texts."""
     out = []
     for i, (name, dtype) in enumerate(FEED_FIELDS):
-        raw = fields.getItem(i)
+        raw = F.get(fields, F.lit(i))
         empty = raw.isNull()
         if name in FEED_STRING_COLUMNS:
             out.append((name, F.lit(True), raw))
@@ -94,30 +94,34 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "landed_at", *extra, "line",
         well_formed.alias("_well_formed"),
         F.when(well_formed, unquoted).alias("_fields"))
-    n_fields = F.size("_fields")
     checks = _field_checks(F.col("_fields"))
+    # Each field is converted once into its own column; the checks below then
+    # only compare those columns with the raw texts.
+    typed = staged.select(
+        "*", F.size("_fields").alias("_n"),
+        *[value.alias(f"_v_{name}") for name, _, value in checks])
 
     reason = F.when(F.col("line").isNull(), F.lit("null line"))
     reason = reason.when(~F.col("_well_formed"), F.lit("malformed quoting"))
-    reason = reason.when(n_fields != EXPECTED_FIELDS,
+    reason = reason.when(F.col("_n") != EXPECTED_FIELDS,
                          F.format_string("expected %d fields, found %d",
-                                         F.lit(EXPECTED_FIELDS), n_fields))
-    for name, ok, _ in checks:
-        reason = reason.when(~ok, F.lit(f"invalid {name}"))
-    reason = reason.when(file_operating_date(F.col("file_name")).isNull(),
-                         F.lit("no operating date in file name"))
-
-    typed = [F.when(F.col("_reason").isNull(), value).alias(name)
-             for name, _, value in checks]
-    parsed = (staged
-              .withColumn("_reason", reason)
-              .select(
-                "line_id", "file_name", "landed_at", *extra,
-                file_operating_date(F.col("file_name")).alias("fl_date"),
-                *typed,
-                F.col("_reason").isNull().alias("accepted"),
-                F.col("_reason").alias("reason"),
-                F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line")))
+                                         F.lit(EXPECTED_FIELDS), F.col("_n")))
+    for i, (name, _) in enumerate(FEED_FIELDS):
+        if name not in FEED_STRING_COLUMNS:
+            bad = F.get(F.col("_fields"), F.lit(i)).isNotNull() & F.col(f"_v_{name}").isNull()
+            reason = reason.when(bad, F.lit(f"invalid {name}"))
+    reason = reason.when(F.col("_fl_date").isNull(), F.lit("no operating date in file name"))
+
+    judged = (typed.withColumn("_fl_date", file_operating_date(F.col("file_name")))
+              .withColumn("_reason", reason))
+    ok = F.col("_reason").isNull()
+    parsed = judged.select(
+        "line_id", "file_name", "landed_at", *extra,
+        F.col("_fl_date").alias("fl_date"),
+        *[F.when(ok, F.col(f"_v_{name}")).alias(name) for name, _ in FEED_FIELDS],
+        ok.alias("accepted"),
+        F.col("_reason").alias("reason"),
+        F.when(~ok, F.col("line")).alias("line"))
     # A one-row generator ends the parse: filters on its output (accepted,
     # reason, ...) cannot be pushed below it, which would otherwise copy the
     # field-splitting expression into every check and run it many times a row.
