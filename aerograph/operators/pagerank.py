@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aerograph.operators.iterate import RoundStore
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, relative_accuracy: float = 1e-6,
+def pagerank(edges: DataFrame, damping: float = 0.85, relative_accuracy: float = 1e-5,
              rounds_per_block: int = 5, max_rounds: int = 5000) -> DataFrame:
     """``(id, pagerank)`` for every endpoint of ``edges (src, dst)``.
 

@@ -33,6 +33,7 @@ otherwise, with adaptive skew handling for hub airports.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,8 @@ from aerograph.operators.graph import attach_codes
 from aerograph.operators.iterate import broadcast_if_small, path_exists
 from aerograph.session import Scratch
 
+log = logging.getLogger(__name__)
+
 DISTANCE = "distance"
 DISTANCE_HOPS = "distance_hops"
 PATH = "path"
@@ -154,6 +157,7 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         if not path_exists(spark, f"{path}/is_new=true"):
             break
     scratch.drop(edge_path)
+    log.info("%s search settled after %d rounds", label, rounds)
     return SearchResult(state.select(*state_cols), rounds)
 
 

@@ -117,9 +117,10 @@ def route_distance_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUTE_DISTANCE_CHECK_SQL = """WITH r AS (SELECT DISTINCT org_id, dest_id, dist FROM flights WHERE dist IS NOT NULL),
-g AS (SELECT r.*, 2 * 3958.8 * asin(sqrt(least(greatest(
-        pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2), 0), 1))) AS great_circle
+g AS (SELECT r.*, (2 * 3958.8) * asin(sqrt(least(greatest(
+        pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+          * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2), 0.0), 1.0))) AS great_circle
       FROM r JOIN airports a ON a.airport_id = r.org_id JOIN airports b ON b.airport_id = r.dest_id
       WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL)
 SELECT org_id, dest_id, dist, great_circle,

@@ -130,3 +130,18 @@ def test_restart_resumes_without_loss_or_duplicates(spark, sf0001, kind):
         want = batch_landmarks(spark, sf0001, all_lines)
         got = ls.landmark_refresh(spark, out)
     assert_same(spark_rows(got), spark_rows(want))
+
+
+def test_each_new_route_alerted_once(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    landing, out, ck = (os.path.join(root, d) for d in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    lines = tables.flight_lines(spark, sf0001)
+    cut = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    stage(spark, lines.where(F.col("line_id") <= cut), landing, "a")
+    stage(spark, lines.where(F.col("line_id") > cut), landing, "b")
+    source = ls.line_stream(spark, landing, max_files_per_trigger=1)
+    ls.new_route_alerts_stream(source, tables.flights(spark, sf0001), out, ck)
+    sent = ls.alerts_sent(spark, out).groupBy("org_id", "dest_id").count()
+    assert sent.where("count > 1").count() == 0
+    assert sent.count() == ls.new_route_alerts(spark, out).count()
