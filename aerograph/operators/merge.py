@@ -27,12 +27,19 @@ def newest_per_key(accepted: DataFrame) -> DataFrame:
 def merge_flights(history: DataFrame, accepted: DataFrame) -> DataFrame:
     """Upsert newest accepted lines into the history by natural flight key.
 
+    See ``merge_flight_winners``; this form picks the winners itself.
+    """
+    return merge_flight_winners(history, newest_per_key(accepted))
+
+
+def merge_flight_winners(history: DataFrame, winners: DataFrame) -> DataFrame:
+    """Upsert winning lines (one per key, see ``newest_per_key``) into the history.
+
     History rows whose key matches a source key are replaced, row for row, by
     the winning line (so a key held by k rows keeps k rows); new keys are
     inserted once; all other rows are kept as they are.  Replacing row for row
     keeps a heavily repeated key spread over the tasks that hold its rows.
     """
-    winners = newest_per_key(accepted)
     keys = winners.select(*FLIGHT_KEY)
     kept = history.join(keys, FLIGHT_KEY, "left_anti")
     replaced = history.select(*FLIGHT_KEY).join(winners, FLIGHT_KEY, "inner")

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerograph.functions.expressions import NOWHERE
 from aerograph.operators import degrees as deg
 from aerograph.operators import graph as g
 from aerograph.operators import history as h
 from aerograph.operators import merge as m
 from aerograph.operators import paths as p
+from aerograph.operators.iterate import path_exists
 from aerograph.operators.ranking import top_k
-from aerograph.functions.expressions import NOWHERE
-from aerograph.plans.params import largest_vertex, landmark_set
+from aerograph.plans.params import landmark_set, largest_vertex
 from aerograph.session import Scratch
 from aerograph.sources import feed, tables
 from aerograph.sources.snapshots import SnapshotTable
@@ -47,10 +48,9 @@ def _read_outcome(spark: SparkSession, out_folder: str, parsed: DataFrame):
     frames = []
     for outcome, cols in (("accepted", feed.ACCEPTED_COLUMNS), ("rejected", feed.QUARANTINE_COLUMNS)):
         path = f"{out_folder}/outcome={outcome}"
-        try:
-            df = spark.read.schema(schema).parquet(path)
-        except Exception:  # no line had this outcome, so nothing was written
-            df = spark.createDataFrame([], schema)
+        # A partition folder exists only if some line had that outcome.
+        df = (spark.read.schema(schema).parquet(path) if path_exists(spark, path)
+              else spark.createDataFrame([], schema))
         frames.append(df.select(*cols))
     return frames[0], frames[1]
 
@@ -100,14 +100,30 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
+def upsert_flight_history(table: SnapshotTable, lines: DataFrame) -> DataFrame:
+    """Merge accepted feed lines into a history table partitioned by ``fl_date``.
+
+    Only the operating dates that the new lines touch are read, merged and
+    rewritten; one version entry publishes them together with every untouched
+    date, so the merge is atomic and its cost follows the size of the update.
+    Running it again with the same lines changes nothing.
+    """
+    spark = lines.sparkSession
+    winners_path = Scratch(spark, "flight-merge").path("winners")
+    m.newest_per_key(feed.accepted_lines(lines)).write.parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    # One value per operating date: a calendar-bounded list.
+    dates = [str(r[0]) for r in winners.select("fl_date").distinct().collect()]
+    touched = table.read(partitions=dates, schema=tables.FLIGHTS_SCHEMA).select(*tables.FLIGHT_COLUMNS)
+    table.commit_partitions(m.merge_flight_winners(touched, winners))
+    return table.read(schema=tables.FLIGHTS_SCHEMA).select(*tables.FLIGHT_COLUMNS)
+
+
 def flight_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge newly landed flight lines into the flight history, one atomic snapshot commit."""
-    table = SnapshotTable(spark, Scratch(spark, "flight-history").path("table"))
-    current = table.read()
-    if current is None:
-        current = tables.flights(spark, folder).select(*tables.FLIGHT_COLUMNS)
-    accepted = feed.accepted_lines(tables.flight_lines(spark, folder))
-    return table.commit(m.merge_flights(current, accepted))
+    """Load the flight history into a date-partitioned table, then merge the landed lines."""
+    table = SnapshotTable(spark, Scratch(spark, "flight-history").path("table"), partition_col="fl_date")
+    table.commit(tables.flights(spark, folder).select(*tables.FLIGHT_COLUMNS))
+    return upsert_flight_history(table, tables.flight_lines(spark, folder))
 
 
 def airport_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +132,8 @@ def airport_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     current = table.read()
     if current is None:
         current = tables.airports(spark, folder).select(*tables.AIRPORT_COLUMNS)
-    return table.commit(m.merge_airports(current, tables.flights(spark, folder)))
+    table.commit(m.merge_airports(current, tables.flights(spark, folder)))
+    return table.read().select(*tables.AIRPORT_COLUMNS)
 
 
 AIRPORT_MASTER_UPSERT_SQL = """WITH seen AS (

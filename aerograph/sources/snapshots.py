@@ -1,11 +1,18 @@
 """Tables replaced atomically by snapshot.
 
-Each commit writes a complete new snapshot folder, then creates the next
-numbered entry in a ``_versions`` folder naming it.  Creating that small file
-without overwrite is the commit: it is atomic, and of two concurrent writers
-only one can create a given version.  Readers take the highest version, so
-they see the old table or the new one, never a half-written mix; a failed
-write leaves no version entry behind.
+A table is a list of data folders.  Each commit writes new data folders, then
+creates the next numbered entry in ``_versions`` listing the folders that
+make up the new table.  Creating that small file without overwrite is the
+commit: it is atomic, and of two concurrent writers only one can create a
+given version.  Readers take the highest version, so they see the old table
+or the new one, never a half-written mix; a failed write leaves no entry.
+
+With a partition column, data is written one folder per partition value and
+a commit may replace only some partitions: the new entry lists the rewritten
+partitions from the new write and every other partition from before, so an
+update costs in proportion to the partitions it touches, not to the table.
+Each file keeps the partition column, so folders from different commits read
+back as one table.
 """
 
 from __future__ import annotations
@@ -13,54 +20,102 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSIONS = "_versions"
+_PART = "_part"
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_col = partition_col
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _latest(self) -> tuple[int, str] | None:
+    # ------------------------------------------------------------ versions
+
+    def _latest(self) -> tuple[int, list[str]] | None:
         vdir = self._Path(f"{self.root}/{_VERSIONS}")
         if not self._fs.exists(vdir):
             return None
-        versions = [s.getPath().getName() for s in self._fs.listStatus(vdir)]
-        versions = sorted(int(v) for v in versions if v.isdigit())
+        versions = sorted(int(s.getPath().getName()) for s in self._fs.listStatus(vdir)
+                          if s.getPath().getName().isdigit())
         if not versions:
             return None
         latest = versions[-1]
         stream = self._fs.open(self._Path(f"{self.root}/{_VERSIONS}/{latest:020d}"))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            name = reader.readLine().strip()
+            folders = []
+            line = reader.readLine()
+            while line is not None:
+                if line.strip():
+                    folders.append(line.strip())
+                line = reader.readLine()
         finally:
             stream.close()
-        return latest, name
+        return latest, folders
 
-    def current_path(self) -> str | None:
-        latest = self._latest()
-        return None if latest is None else f"{self.root}/{latest[1]}"
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a complete new snapshot and publish it as the next version."""
+    def _publish(self, folders: list[str]) -> None:
         latest = self._latest()
         version = 0 if latest is None else latest[0] + 1
-        name = f"snapshot-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{name}")
         entry = self._Path(f"{self.root}/{_VERSIONS}/{version:020d}")
         out = self._fs.create(entry, False)  # fails if another writer took this version
         try:
-            out.write(bytearray(name.encode("utf-8")))
+            out.write(bytearray("\n".join(folders).encode("utf-8")))
         finally:
             out.close()
-        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def _write(self, df: DataFrame) -> list[str]:
+        """Write ``df`` to a new folder; the data folders it produced."""
+        base = f"{self.root}/data-{uuid.uuid4().hex}"
+        if self.partition_col is None:
+            df.write.parquet(base)
+            return [base]
+        df.withColumn(_PART, F.col(self.partition_col)).write.partitionBy(_PART).parquet(base)
+        if not self._fs.exists(self._Path(base)):
+            return []
+        return [s.getPath().toString() for s in self._fs.listStatus(self._Path(base))
+                if s.isDirectory() and s.getPath().getName().startswith(f"{_PART}=")]
+
+    # ------------------------------------------------------------ reading
+
+    def folders(self) -> list[str] | None:
+        latest = self._latest()
+        return None if latest is None else latest[1]
+
+    def read(self, partitions: list[str] | None = None, schema=None) -> DataFrame | None:
+        """The current table, or only the partitions whose folder value is listed."""
+        folders = self.folders()
+        if folders is None:
+            return None
+        if partitions is not None:
+            wanted = {f"{_PART}={v}" for v in partitions}
+            folders = [f for f in folders if f.rsplit("/", 1)[-1] in wanted]
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        if not folders:
+            if schema is None:
+                raise ValueError("an empty selection needs a schema")
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*folders)
+
+    # ------------------------------------------------------------ writing
+
+    def commit(self, df: DataFrame) -> None:
+        """Replace the whole table with ``df``."""
+        self._publish(self._write(df))
+
+    def commit_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``; keep all others as they are."""
+        if self.partition_col is None:
+            raise ValueError("partial commits need a partition column")
+        new = self._write(df)
+        replaced = {f.rsplit("/", 1)[-1] for f in new}
+        kept = [f for f in (self.folders() or []) if f.rsplit("/", 1)[-1] not in replaced]
+        self._publish(kept + new)

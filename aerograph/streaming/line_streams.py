@@ -14,9 +14,8 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
-import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -249,7 +248,7 @@ def landmark_refresh_stream(lines: DataFrame, history: DataFrame, landmarks: Dat
     edges_dir = f"{out}/edges"
     result = SnapshotTable(spark, f"{out}/distances")
     marks = landmarks.select(F.col("airport_id").alias("root")).distinct()
-    if result.current_path() is None:
+    if result.folders() is None:
         base = history.select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
                               route_distance(F.col("dist")).alias("dist")).distinct()
         base.write.mode("overwrite").parquet(f"{edges_dir}/batch_id=-1")

@@ -154,6 +154,20 @@ def test_upsert_is_idempotent(spark, sf0001):
     assert spark_rows(once) == spark_rows(twice)
 
 
+def test_partitioned_upsert_rewrites_only_touched_dates(spark, sf0001, tmp_folder):
+    from aerograph.sources import tables
+    from aerograph.sources.snapshots import SnapshotTable
+    table = SnapshotTable(spark, tmp_folder + "/history", partition_col="fl_date")
+    table.commit(tables.flights(spark, sf0001).select(*tables.FLIGHT_COLUMNS))
+    before = set(table.folders())
+    lines = tables.flight_lines(spark, sf0001)
+    first = spark_rows(fj.upsert_flight_history(table, lines))
+    after = set(table.folders())
+    assert before & after, "untouched dates keep their folders"
+    assert after - before, "touched dates get new folders"
+    assert spark_rows(fj.upsert_flight_history(table, lines)) == first
+
+
 def test_airport_master_upsert(spark, feed_case):
     folder, _, _, con = feed_case
     got = spark_rows(fj.airport_master_upsert(spark, folder))
