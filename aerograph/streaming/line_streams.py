@@ -102,12 +102,24 @@ ROUTE_COUNT_SCHEMA = T.StructType([T.StructField("org_id", T.LongType()),
                                    T.StructField("flights", T.LongType())])
 
 
-def route_flight_counts_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Running flights per airport pair; a file line counts once over all deliveries."""
-    counts = (_accepted(lines)
-              .where(F.col("org_id").isNotNull() & F.col("dest_id").isNotNull())
-              .dropDuplicates(["file_name", "line_no"])
-              .groupBy("org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights")))
+def route_flight_counts_stream(lines: DataFrame, out: str, checkpoint: str,
+                               redelivery_window: str | None = None) -> None:
+    """Running flights per airport pair; a file line counts once over all deliveries.
+
+    By default every file line ever seen is remembered, which is exact for
+    re-deliveries at any distance.  With ``redelivery_window`` (for example
+    ``"7 days"``) lines are remembered only for that much landing time, which
+    bounds the state for streams that run indefinitely.
+    """
+    rows = (_accepted(lines)
+            .where(F.col("org_id").isNotNull() & F.col("dest_id").isNotNull()))
+    if redelivery_window is None:
+        once = rows.dropDuplicates(["file_name", "line_no"])
+    else:
+        once = (rows.withColumn("_landed", F.col("landed_at").cast("timestamp"))
+                .withWatermark("_landed", redelivery_window)
+                .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
+    counts = once.groupBy("org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights"))
     run_available(counts.writeStream.outputMode("update")
                   .foreachBatch(lambda df, i: _write_batch(df, out, i)), checkpoint)
 

@@ -35,6 +35,15 @@ def test_route_counts_equal_batch(spark, sf001):
     assert_same(spark_rows(sj.stream_route_flight_counts(spark, sf001)), spark_rows(want))
 
 
+def test_route_counts_with_bounded_window(spark, sf0001):
+    want = (accepted_with_ids(spark, sf0001).dropDuplicates(["file_name", "line_no"])
+            .groupBy("org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights")))
+    root = tempfile.mkdtemp(prefix="run-")
+    source = ls.line_stream(spark, tables.table_path(sf0001, "flight_lines"))
+    ls.route_flight_counts_stream(source, root + "/out", root + "/ck", redelivery_window="7 days")
+    assert_same(spark_rows(ls.route_flight_counts(spark, root + "/out")), spark_rows(want))
+
+
 def test_degrees_equal_batch(spark, sf001):
     routes = (accepted_with_ids(spark, sf001)
               .select(F.col("org_id").alias("src"), F.col("dest_id").alias("dst"),
