@@ -128,6 +128,8 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     frontier_schema = seeds.schema
     seeded.write.partitionBy("is_new").parquet(path)
     if not path_exists(spark, f"{path}/is_new=true"):
+        scratch.drop(edge_path)
+        log.info("%s search has no root among the vertices", label)
         return SearchResult(spark.createDataFrame([], seeds.schema), 0)
     state = spark.read.schema(schema).parquet(path)
 
