@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.operators.degrees import total_degrees
+
 
 def busiest_origin(flights: DataFrame) -> int | None:
     """The origin id with most flight rows, ties to the smallest id."""
@@ -25,7 +27,7 @@ def largest_vertex(edges: DataFrame) -> int | None:
 
 def top_hubs(edges: DataFrame, n: int) -> list[int]:
     """The n vertices with the highest total degree, ties to the smaller id."""
-    from aerograph.operators.degrees import total_degrees
+    # n rows reach the Spark driver; n is the requested number of hubs.
     rows = total_degrees(edges).orderBy(F.desc("degree"), F.asc("id")).limit(n).collect()
     return [r["id"] for r in rows]
 
