@@ -148,3 +148,42 @@ def test_strict_load_fails_without_writing(spark, tmp_folder):
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
     ok = fj.strict_load(df.where("line_id = 1"), os.path.join(tmp_folder, "strict-ok"))
     assert ok.count() == 1
+
+
+def random_line(rnd):
+    """A made-up feed line: mostly valid fields, with quoting and damage mixed in."""
+    good = ["1", "4", "AA", "N1", "12", "100", "ABC", "200", "DEF", "1435", "1440", "5", "1700",
+            "1710", "10", "150", "900"]
+    fields = []
+    for value in good:
+        roll = rnd.random()
+        if roll < 0.08:
+            value = ""
+        elif roll < 0.14:
+            value = rnd.choice(["NA", "-7", "3.5", " 12", "１２", "1e3", "+4", "0012"])
+        elif roll < 0.20:
+            value = rnd.choice(['a,b', 'x"y', ' pad ', 'q""q', ''])
+            value = '"' + value.replace('"', '""') + '"'
+        elif roll < 0.23:
+            value = rnd.choice(['"open', 'mid"quote', '"a"b'])
+        fields.append(value)
+    roll = rnd.random()
+    if roll < 0.05:
+        fields = fields[:-1]
+    elif roll < 0.10:
+        fields = fields + ["extra"]
+    line = ",".join(fields)
+    return line + ("\r" if rnd.random() < 0.1 else "")
+
+
+def test_random_lines_match_python(spark):
+    import random
+    rnd = random.Random(7)
+    lines = [random_line(rnd) for _ in range(3000)]
+    df = spark.createDataFrame([(i, "X1_20260701_daily_b000.csv", None, l) for i, l in enumerate(lines)],
+                               "line_id bigint, file_name string, landed_at timestamp_ntz, line string")
+    got = {r["line_id"]: (tuple(r[n] for n, _ in FEED_FIELDS) if r["accepted"] else None)
+           for r in feed.parse_feed_lines(df).collect()}
+    want = {i: python_parse(l) for i, l in enumerate(lines)}
+    assert got == want
+    assert 0 < sum(v is not None for v in want.values()) < len(lines)
