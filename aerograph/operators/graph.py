@@ -11,7 +11,7 @@
 Both reductions are hash aggregates with map-side partial aggregation, so a
 hub that carries a large share of all flights contributes one partial row per
 map task to the shuffle.  Codes are attached with joins, never with a map
-collected to the driver.
+collected to the Spark driver.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ _FEED_NUM = ["flnum", "org_id", "dest_id", "crsdeptime", "deptime", "depdelaymin
 
 
 def flights_fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
-    """The flight table with the original loader's defaults: 0 for numbers, '' for text."""
+    """The flight table with loader defaults filled in: 0 for numbers, '' for text."""
     return h.fill_defaults(tables.flights(spark, folder))
 
 
