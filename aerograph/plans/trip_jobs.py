@@ -25,9 +25,14 @@ def _inputs(spark: SparkSession, folder: str):
     return edges, requests
 
 
+def _roots(requests: DataFrame) -> DataFrame:
+    """Origins worth searching from: those of requests that name a destination."""
+    return requests.where(F.col("dest_id").isNotNull()).select(F.col("origin_id").alias("root"))
+
+
 def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Shortest-distance itinerary (distance, hops, path) for every request."""
-    roots = requests.select(F.col("origin_id").alias("root"))
+    roots = _roots(requests)
     state = p.relax(edges, roots, mode=p.PATH, label="trip-itineraries").state
     answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
                            F.col("d").cast("double").alias("distance"), "hops", "path")
@@ -37,7 +42,7 @@ def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
 def fares(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Cheapest fare and its fewest legs for every request."""
-    roots = requests.select(F.col("origin_id").alias("root"))
+    roots = _roots(requests)
     state = p.relax(edges, roots, mode=p.DISTANCE_HOPS, weight=fare_units(F.col("dist")),
                     validate=F.col("dist"), label="trip-fares").state
     answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
