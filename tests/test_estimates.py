@@ -83,10 +83,12 @@ def test_heavy_hitters_small_counter_budget(spark):
     assert 200 - 0.05 * n <= got[(3, 4)] <= 200
 
 
-def test_classifier_counts_and_auc(spark, sf001):
-    row = ej.arrival_delay_classifier(spark, sf001).collect()[0]
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_classifier_counts_and_auc(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    row = ej.arrival_delay_classifier(spark, folder).collect()[0]
     train, test = duckdb.sql(
         f"SELECT COUNT(*) FILTER (WHERE fl_date < DATE '2026-06-01'), COUNT(*) FILTER (WHERE fl_date >= DATE '2026-06-01') "
-        f"FROM read_parquet('{sf001}/flights.parquet') WHERE arrdelay IS NOT NULL").fetchall()[0]
+        f"FROM read_parquet('{folder}/flights.parquet') WHERE arrdelay IS NOT NULL").fetchall()[0]
     assert (row["train_rows"], row["test_rows"]) == (train, test)
     assert test < 5000 or row["auc"] >= 0.57
