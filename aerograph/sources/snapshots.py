@@ -76,7 +76,14 @@ class SnapshotTable:
         if self.partition_col is None:
             df.write.parquet(base)
             return [base]
-        df.withColumn(_PART, F.col(self.partition_col)).write.partitionBy(_PART).parquet(base)
+        # Range-partition on the partition value plus a row hash: each value
+        # lands in a few contiguous tasks (few files per folder instead of one
+        # per task and value), and a very large value still spreads over tasks.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        (df.withColumn(_PART, F.col(self.partition_col))
+         .repartitionByRange(n, F.col(_PART), spread)
+         .write.partitionBy(_PART).parquet(base))
         if not self._fs.exists(self._Path(base)):
             return []
         return [s.getPath().toString() for s in self._fs.listStatus(self._Path(base))
