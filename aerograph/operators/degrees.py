@@ -42,12 +42,12 @@ def max_degree(degrees: DataFrame, col: str) -> DataFrame:
     return degrees.orderBy(F.desc(col), F.asc("id")).limit(1)
 
 
-def degree_ranking(degrees: DataFrame, col: str, vertices: DataFrame,
+def degree_ranking(degrees: DataFrame, col: str, codes: DataFrame,
                    k: int | None = None) -> DataFrame:
-    """``(rank, id, code, col)`` highest first, ties by smaller id."""
+    """``(rank, id, code, col)`` highest first, ties by smaller id; codes from an ``(id, code)`` table."""
     order = [F.desc(col), F.asc("id")]
     ranked = rank_all(degrees, order) if k is None else top_k(degrees, order, k)
-    return attach_codes(ranked, vertices, "id", "code").select("rank", "id", "code", col)
+    return attach_codes(ranked, codes, "id", "code").select("rank", "id", "code", col)
 
 
 def degree_histogram(degrees: DataFrame, col: str = "degree") -> DataFrame:

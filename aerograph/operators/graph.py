@@ -69,10 +69,10 @@ def attach_codes(df: DataFrame, vertices: DataFrame, id_col: str, code_col: str)
     return df.join(lookup, id_col, "left")
 
 
-def route_triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each edge with the codes of both ends."""
-    out = attach_codes(edges, vertices, "src", "src_code")
-    out = attach_codes(out, vertices, "dst", "dst_code")
+def route_triplets(edges: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each edge with the codes of both ends, from an ``(id, code)`` table."""
+    out = attach_codes(edges, codes, "src", "src_code")
+    out = attach_codes(out, codes, "dst", "dst_code")
     return out.select("src", "src_code", "dst", "dst_code", "dist")
 
 

@@ -22,11 +22,11 @@ def source_seed_costs(vertices: DataFrame, source: int | None) -> DataFrame:
     return vertices.select("id", cost.alias("cost"))
 
 
-def longest_routes(edges: DataFrame, vertices: DataFrame, k: int = 10) -> DataFrame:
-    """The k longest edges with their end codes and a sentence describing each."""
+def longest_routes(edges: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
+    """The k longest edges with their end codes (from an ``(id, code)`` table) and a sentence each."""
     best = top_k(edges, [F.desc("dist"), F.asc("src"), F.asc("dst")], k)
-    best = attach_codes(best, vertices, "src", "src_code")
-    best = attach_codes(best, vertices, "dst", "dst_code")
+    best = attach_codes(best, codes, "src", "src_code")
+    best = attach_codes(best, codes, "dst", "dst_code")
     src_code = F.coalesce("src_code", F.lit(NOWHERE))
     dst_code = F.coalesce("dst_code", F.lit(NOWHERE))
     description = F.concat(F.lit("The route from "), src_code, F.lit(" to "), dst_code,
