@@ -119,3 +119,19 @@ def route_distance_check(flights: DataFrame, airports: DataFrame, tolerance: flo
         F.abs(F.col("deviation")) > tolerance)
     return (out.withColumn("deviation", deviation).withColumn("flagged", flagged)
             .select("org_id", "dest_id", "dist", "great_circle", "deviation", "flagged"))
+
+
+def airport_hourly_departures(flights: DataFrame) -> DataFrame:
+    """Departures per origin and scheduled departure hour (NULL when unscheduled)."""
+    hour = F.floor(F.col("crsdeptime") / 100).cast("int")
+    return (flights.groupBy("org_id", hour.alias("dep_hour"))
+            .agg(F.count(F.lit(1)).alias("departures")))
+
+
+def route_late_share_by_month(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per route and month: arrived flights and the share more than ``late_minutes`` late."""
+    arrived = F.col("arrdelay").isNotNull()
+    return (flights.where(arrived)
+            .groupBy("org_id", "dest_id", month_start(F.col("fl_date")).alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("arrived"),
+                 (F.count_if(F.col("arrdelay") > late_minutes) / F.count(F.lit(1))).alias("late_share")))

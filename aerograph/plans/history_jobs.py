@@ -127,3 +127,22 @@ SELECT org_id, dest_id, dist, great_circle,
        CASE WHEN great_circle <> 0 THEN (dist - great_circle) / great_circle END AS deviation,
        CASE WHEN great_circle = 0 THEN dist <> 0 ELSE abs((dist - great_circle) / great_circle) > 0.05 END AS flagged
 FROM g"""
+
+
+def airport_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per origin and scheduled departure hour: hub banks and peak load."""
+    return h.airport_hourly_departures(tables.flights(spark, folder))
+
+
+AIRPORT_HOURLY_DEPARTURES_SQL = """SELECT org_id, CAST(FLOOR(crsdeptime / 100) AS INTEGER) AS dep_hour, COUNT(*) AS departures
+FROM flights GROUP BY ALL"""
+
+
+def route_late_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and month: arrived flights and the share more than 15 minutes late."""
+    return h.route_late_share_by_month(tables.flights(spark, folder))
+
+
+ROUTE_LATE_SHARE_BY_MONTH_SQL = """SELECT org_id, dest_id, date_trunc('month', fl_date)::DATE AS month_start, COUNT(*) AS arrived,
+       (COUNT(*) FILTER (WHERE arrdelay > 15))::DOUBLE / COUNT(*) AS late_share
+FROM flights WHERE arrdelay IS NOT NULL GROUP BY ALL"""

@@ -46,6 +46,8 @@ CASES = [
     (hj.flight_duplicate_report, hj.FLIGHT_DUPLICATE_REPORT_SQL),
     (hj.airport_code_conflicts, hj.AIRPORT_CODE_CONFLICTS_SQL),
     (hj.route_distance_check, hj.ROUTE_DISTANCE_CHECK_SQL),
+    (hj.airport_hourly_departures, hj.AIRPORT_HOURLY_DEPARTURES_SQL),
+    (hj.route_late_share_by_month, hj.ROUTE_LATE_SHARE_BY_MONTH_SQL),
 ]
 
 
