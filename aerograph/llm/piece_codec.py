@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerograph.llm.text_arrays import Texts, numbered, original, with_columns
-from aerograph.llm.word_memo import encode_units, units
+from aerograph.llm.word_memo import WordMemo, units
 from aerograph.sources.tables import read_table
 
 MARKER = "\u2581"
 SHORT = 60               # characters of words that are segmented side by side
-_remembered: dict[str, dict[str, bytes]] = {}
+_remembered: dict[str, WordMemo] = {}
 
 
 def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,8 +99,8 @@ class PieceCodec:
             n = source[n]
         return out[::-1]
 
-    def word(self, word: str) -> bytes:
-        """Ids, as 32-bit integers, of one of the ``units`` of a text.
+    def word(self, word: str) -> list[int]:
+        """Ids of one of the ``units`` of a text.
 
         A marker that the text itself holds is written as bytes.
         """
@@ -110,10 +110,10 @@ class PieceCodec:
         ids += self.segment(((MARKER if not after_line else "") + first).encode())
         for part in others:
             ids += [self.byte_ids[b] for b in MARKER.encode()] + self.segment(part.encode())
-        return np.array(ids, np.int32).tobytes()
+        return ids
 
-    def words(self, new: list[str]) -> list[bytes]:
-        """``word`` of many short words without markers, segmented side by side."""
+    def words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``word`` of many short words without markers, segmented side by side: all ids, and their numbers."""
         base, check, value = self.arrays
         line = np.array([w[:1] == "\n" for w in new])
         raw = [w[1:].encode() if n else (MARKER + w).encode() for w, n in zip(new, line)]
@@ -159,24 +159,25 @@ class PieceCodec:
                 break
             steps.append((owner, taken[node]))
             node = node - back[node]
-        head = np.array([self.byte_ids[10]], np.int32).tobytes()
-        counts = np.bincount(np.concatenate([o for o, _ in steps]), minlength=len(raw)) if steps else np.zeros(len(raw), int)
+        counts = line + sum((np.bincount(o, minlength=len(raw)) for o, _ in steps), np.zeros(len(raw), np.int64))
         last = np.cumsum(counts)
-        ids = np.zeros(counts.sum(), np.int32)
+        ids = np.full(counts.sum(), self.byte_ids[10], np.int32)       # stays where a word starts with a line end
         for k, (who, which) in enumerate(steps):
             ids[last[who] - 1 - k] = which
-        flat, to = ids.tobytes(), (4 * last).tolist()
-        return [head + flat[a:b] if n else flat[a:b] for a, b, n in zip([0, *to], to, line)]
+        return ids, counts
 
-    def new_words(self, new: list[str]) -> list[bytes]:
-        short = [w for w in new if len(w) <= SHORT and MARKER not in w]
-        found = dict(zip(short, self.words(short)))
-        return [found[w] if w in found else self.word(w) for w in new]
+    def new_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = self.words([w if len(w) <= SHORT and MARKER not in w else "" for w in new])
+        others = {i: self.word(w) for i, w in enumerate(new) if len(w) > SHORT or MARKER in w}
+        if others:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            parts = [np.array(others[i], np.int32) if i in others else part for i, part in enumerate(parts)]
+            ids, counts = np.concatenate(parts), np.array([len(x) for x in parts])
+        return ids, counts
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of whole texts; none for an empty one."""
-        return encode_units([units(x) if x else [] for x in texts], _remembered.setdefault(self.name, {}),
-                            self.new_words)
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts in a row, and how many each has; none for an empty one."""
+        return _remembered.setdefault(self.name, WordMemo()).encode([units(x) if x else [] for x in texts], self.new_words)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.outputs.__getitem__, ids.tolist()))[1:].decode()
@@ -213,11 +214,10 @@ def encode_texts(rows: DataFrame, text: str, codec: PieceCodec, decode: bool = F
         fields.append(T.StructField("decoded", T.StringType()))
 
     def compute(_: Texts, column: pa.Array) -> list:
-        ids = codec.encode(column.to_pylist())
-        counts = np.array([len(x) for x in ids], np.int64)
-        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        return [lists, counts, *([[codec.decode(x) for x in ids]] if decode else [])]
+        ids, counts = codec.encode(column.to_pylist())
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+        return [lists, counts, *([[codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]] if decode else [])]
 
     return with_columns(rows, text, fields, compute)
 

@@ -14,10 +14,10 @@ packed words, all little-endian.  Files hold ascending ranges of document ids.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aerograph.llm.shared_files import listed, new_file, one_task_each, open_file
 from aerograph.llm.text_arrays import slices
-from aerograph.llm.word_memo import encode_units, units
+from aerograph.llm.word_memo import WordMemo, units
 from aerograph.session import Scratch
 from aerograph.sources.tables import read_table
 
@@ -104,44 +104,57 @@ class ByteTokenizer:
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True      # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.int32).tobytes() for x in found]
-
-    def _spaced(self, words: list[str]) -> dict[str, bytes]:
-        """Words of letters only: each one, with its space, is one unit of the library."""
-        if not words:
-            return {}
-        found = self.library.encode_batch(["".join(" " + w for w in words)], add_special_tokens=False)[0]
-        ids = np.array(found.ids, np.int32).tobytes()
-        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(words)), side="right") * 4
-        return {w: ids[a:b] for w, a, b in zip(words, [0, *ends.tolist()], ends.tolist())}
-
-    def _new(self, new: list[str]) -> list[bytes]:
-        """Full stops and commas after a letter are a unit of their own."""
-        stems = {w: w.rstrip(".,") for w in new if w[:1] != "\n"}
-        letters = self._spaced([w for w in set(stems.values()) if w.isalpha()])
-        marks = sorted({w[len(stem):] for w, stem in stems.items() if stem in letters})
-        after = dict(zip(marks, self._plain(marks)))
-        rest = [w for w in new if stems.get(w) not in letters]
-        others = dict(zip(rest, self._plain([w if w[:1] == "\n" else " " + w for w in rest])))
-        return [others[w] if w in others else letters[stems[w]] + after[w[len(stems[w]):]] for w in new]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of whole texts, as the library gives them."""
+        self.known = WordMemo()
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words in a row, and how many each has.
+
+        A word of letters is, with its space, one unit of the library, so all of them are
+        encoded as one text.  Full stops and commas behind letters are a unit of their own.
+        """
+        stems = [w.rstrip(".,") for w in new]
+        letters = {w: i for i, w in enumerate({w for w in stems if w.isalpha()})}
+        found = self.library.encode_batch(["".join(" " + w for w in letters)], add_special_tokens=False)[0]
+        stem_ids = np.array(found.ids, np.int32)
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(-1, len(letters)), side="right").tolist()
+        tails = [w[len(stem):] if stem in letters else " " * (w[:1] != "\n") + w for w, stem in zip(new, stems)]
+        kinds = {w: i for i, w in enumerate(set(tails), len(letters) + 1)}
+        tail_ids = self._plain(list(kinds))
+        ends += (ends[-1] + np.cumsum([0, *map(len, tail_ids)])).tolist()
+        pool, ends = np.concatenate([stem_ids, np.array(list(chain(*tail_ids)), np.int32)]), np.array(ends)
+        # Each word is a stem, or the empty stretch between stems and tails, and a tail.
+        chosen = np.empty(2 * len(new), np.int64)
+        chosen[::2] = [letters.get(w, len(letters)) for w in stems]
+        chosen[1::2] = [kinds[w] for w in tails]
+        first, counts = ends[chosen], np.diff(ends)[chosen]
+        to = np.cumsum(counts)
+        return pool[np.repeat(first - to + counts, counts) + np.arange(to[-1])], counts[::2] + counts[1::2]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts, as the library gives them, each followed by ``END_ID``; and their numbers."""
         cut, whole = [], {}
         for i, text in enumerate(texts):
-            if text and re.search(r"\s\s|^\s|\s$", text):
+            # Only single spaces and line ends between words: each word can go by itself.
+            if text and len(text.split()) != text.count(" ") + text.count("\n") + 1:
                 whole[i] = text
             cut.append(units("\n" + text)[1:] if text and i not in whole else [])
-        ids = encode_units(cut, self.known, self._new)
-        # The first word was encoded behind a line end, whose one id goes again.
-        ids = [x[1:] for x in ids]
-        for i, found in zip(whole, self._plain(list(whole.values()))):
-            ids[i] = np.frombuffer(found, np.int32)
-        return ids
+        ids, counts = self.known.encode(cut, self._new)
+        # The first word was encoded behind a line end; its one id makes room for the end id.
+        ends = np.cumsum(counts)
+        ids = np.append(ids[1:], np.int32(END_ID))
+        ids[ends[counts > 0] - 1] = END_ID
+        if whole or not counts.all():
+            parts = np.split(ids, ends)[:-1]
+            for i, part in enumerate(parts):
+                if not len(part):
+                    parts[i] = np.array([END_ID], np.int32)
+            for i, found in zip(whole, self._plain(list(whole.values()))):
+                parts[i] = np.array([*found, END_ID], np.int32)
+            ids, counts = np.concatenate(parts), np.array([len(x) for x in parts], np.int64)
+        return ids[:counts.sum()], counts
 
 
 @lru_cache(maxsize=2)
@@ -163,13 +176,12 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame:
         for part in slices(batches, "text"):
             if out is None:
                 path, out = new_file(folder, ".s8b")
-            ids = [np.append(x, np.int32(END_ID)) for x in tokenizer.encode(part.column("text").to_pylist())]
-            counts, flat = np.array([len(x) for x in ids], np.int64), np.concatenate(ids)
-            words, offsets = pack(flat)
-            out.write(struct.pack(HEADER, MAGIC, len(ids), len(flat), len(offsets), len(words)))
+            ids, counts = tokenizer.encode(part.column("text").to_pylist())
+            words, offsets = pack(ids)
+            out.write(struct.pack(HEADER, MAGIC, len(counts), len(ids), len(offsets), len(words)))
             for values in (part.column("doc_id").fill_null(NO_ID).to_numpy(), counts, offsets, words):
                 out.write(values.astype("<u8" if values.dtype == np.uint64 else "<i8").tobytes())
-            total += len(flat)
+            total += len(ids)
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int64()),

@@ -3,27 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
-REMEMBERED = 1_000_000   # encoded words that a worker keeps before it starts afresh
+REMEMBERED = 1_500_000   # encoded words that a worker keeps before it starts afresh
 
 
 def units(text: str) -> list[str]:
     """The words of a text between spaces.  One that starts with a line end follows no space."""
     out: list[str] = []
     for k, row in enumerate(text.split("\n")):
-        first, *rest = row.split(" ")
-        out.append("\n" + first if k else first)
-        out += rest
+        words = row.split(" ")
+        if k:
+            words[0] = "\n" + words[0]
+        out += words
     return out
 
 
-def encode_units(cut: list[list[str]], known: dict[str, bytes],
-                 encode_new: Callable[[list[str]], list[bytes]]) -> list[np.ndarray]:
-    """Ids of each list of units; ``known`` holds the 32-bit ids of units met before."""
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = list(set().union(*cut).difference(known))
-    known.update(zip(new, encode_new(new)))
-    return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in cut]
+class WordMemo(dict):
+    """Numbers words as they are looked up, and keeps the ids of all of them in one array."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.ids = np.zeros(1 << 16, np.int32)
+        self.ends = np.zeros(1, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+    def encode(self, cut: list[list[str]],
+               encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has.  ``encode_new`` gives the same for new words."""
+        if len(self) > REMEMBERED:
+            self.forget()
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        words = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+        if self.new:
+            ids, counts = encode_new(self.new)
+            self.new = []
+            used = self.ends[-1]
+            if used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * len(ids), np.int32)])
+            self.ids[used:used + len(ids)] = ids
+            self.ends = np.concatenate([self.ends, used + np.cumsum(counts)])
+        first = self.ends[words]
+        counts = self.ends[words + 1] - first
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(sizes)])])
