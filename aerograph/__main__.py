@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as origin=10117; may be repeated")
     args = parser.parse_args(argv)
     catalogue = jobs()
     if args.list:
@@ -51,7 +53,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give a job name ({len(catalogue)} known, see --list) and a folder")
     from aerograph.session import build_session
     spark = build_session(master=args.master)
-    result = catalogue[args.job](spark, args.folder)
+    # Whole numbers become numbers; everything else stays text.
+    given = dict(x.split("=", 1) for x in args.set)
+    given = {k: int(v) if v.lstrip("-").isdigit() else v for k, v in given.items()}
+    result = catalogue[args.job](spark, args.folder, **given)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -28,8 +28,8 @@ def fare(dist: Column) -> Column:
 
 
 def fare_units(dist: Column) -> Column:
-    """Exact integer cost of one leg in 1/20 fare units (1000 + dist)."""
-    return F.lit(FARE_UNITS_PER_LEG).cast("bigint") + dist.cast("bigint")
+    """Cost of one leg in 1/20 fare units (1000 + dist), exact for whole miles."""
+    return F.lit(float(FARE_UNITS_PER_LEG)) + dist.cast("double")
 
 
 def fare_from_units(units: Column) -> Column:

@@ -13,9 +13,15 @@ FLIGHT_KEY = ["fl_date", "carrier", "flnum", "org_id"]
 LATE_LOAD_HOURS = 72
 
 
+def fill_numbers(flights: DataFrame) -> DataFrame:
+    """Missing numbers become 0; other values, NaN among them, are unchanged."""
+    types = dict(flights.dtypes)
+    return flights.withColumns({c: F.coalesce(c, F.lit(0).cast(types[c])) for c in FEED_NUMERIC_COLUMNS})
+
+
 def fill_defaults(flights: DataFrame) -> DataFrame:
     """Missing numbers become 0 and missing texts ''; other values unchanged."""
-    return flights.fillna(0, subset=FEED_NUMERIC_COLUMNS).fillna("", subset=FEED_STRING_COLUMNS)
+    return fill_numbers(flights).withColumns({c: F.coalesce(c, F.lit("")) for c in FEED_STRING_COLUMNS})
 
 
 def table_preview(flights: DataFrame, n: int = 20) -> DataFrame:
@@ -65,9 +71,9 @@ def route_changes_by_month(flights: DataFrame) -> DataFrame:
 
 def late_loaded_flights(flights: DataFrame, late_hours: int = LATE_LOAD_HOURS) -> DataFrame:
     """Per operating date: rows, rows loaded more than ``late_hours`` late, worst lateness."""
-    start = F.make_timestamp_ntz(F.year("fl_date"), F.month("fl_date"), F.dayofmonth("fl_date"),
-                                 F.lit(0), F.lit(0), F.lit(0))
-    lateness = F.timestamp_diff("MICROSECOND", start, F.col("loaded_at")) / F.lit(3600.0 * 1e6)
+    # The difference of two wall-clock values, whatever the time zone of the session.
+    late = F.col("loaded_at").cast("timestamp_ntz") - F.col("fl_date").cast("timestamp_ntz")
+    lateness = late.cast("interval second").cast("decimal(18, 6)").cast("double") / F.lit(3600.0)
     return (flights.select("fl_date", lateness.alias("h"))
             .groupBy("fl_date")
             .agg(F.count(F.lit(1)).alias("flight_rows"),

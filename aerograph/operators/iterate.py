@@ -16,25 +16,6 @@ from pyspark.sql import types as T
 from aerograph.session import Scratch
 
 
-# Largest written (compressed) size of a table that loops broadcast to every task.
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-
-
-def size_on_disk(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def broadcast_if_small(spark: SparkSession, df: DataFrame, path: str,
-                       limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``df`` (read from ``path``) marked for broadcast only when its measured
-    size is within ``limit``; larger tables are joined by shuffling both sides."""
-    return F.broadcast(df) if size_on_disk(spark, path) <= limit else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,9 +60,3 @@ class RoundStore:
         path = self.scratch.path(name)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
-
-    def keep_for_joins(self, df: DataFrame, name: str) -> DataFrame:
-        """Like ``keep``, broadcast in later joins when its written size is small."""
-        path = self.scratch.path(name)
-        df.write.parquet(path)
-        return broadcast_if_small(self.spark, self.spark.read.parquet(path), path)

@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_accuracy: float =
     spark = edges.sparkSession
     store = RoundStore(spark, "pagerank")
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    links = store.keep_for_joins(
+    links = store.keep(
         edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
         .join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("w")), "links")
     vertices = store.keep(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(),

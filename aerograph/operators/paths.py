@@ -17,8 +17,7 @@ The search is a frontier Bellman-Ford relaxation over many roots at once:
 Three kinds of state are kept:
 
 * ``distance``: the least total weight.  Hash aggregate on a number.
-* ``distance_hops``: least weight, then fewest legs, packed into one long so
-  the aggregate stays a hash aggregate.
+* ``distance_hops``: least weight, then fewest legs, as ``min(struct(...))``.
 * ``path``: least weight, fewest legs, then the lexicographically smallest id
   list, as ``min(struct(...))``.  Paths of optimal routes are prefixes (or,
   searching towards a root, suffixes) of each other, so extending the best
@@ -26,9 +25,10 @@ Three kinds of state are kept:
 
 The number of rounds is the most legs on any best path plus one, not the
 number of vertices.  Weights must be non-negative; the job checks this before
-it starts.  The edge table, which meets the frontier every round, is
-broadcast when its written size is within a checked bound and shuffle-joined
-otherwise, with adaptive skew handling for hub airports.
+it starts.  They may be fractions; sums of whole numbers are exact up to 2**53.
+The edge table, which meets the frontier every round, is read from Parquet, so
+Spark broadcasts it while it is under its broadcast threshold and otherwise
+shuffles, with adaptive skew handling for hub airports.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.expressions import fare_from_units, fare_units
 from aerograph.operators.graph import attach_codes
-from aerograph.operators.iterate import broadcast_if_small, path_exists
+from aerograph.operators.iterate import path_exists
 from aerograph.session import Scratch
 
 log = logging.getLogger(__name__)
@@ -50,8 +50,6 @@ DISTANCE = "distance"
 DISTANCE_HOPS = "distance_hops"
 PATH = "path"
 
-_HOP_BITS = 20  # legs are packed below the distance; 2**20 legs is far beyond any route
-
 
 class IterationLimitReached(RuntimeError):
     """The relaxation did not settle within the allowed number of rounds."""
@@ -72,7 +70,7 @@ def _prepared_edges(edges: DataFrame, weight: Column, reverse: bool,
     if validate is not None:
         bad = bad | F.coalesce(validate.cast("double") < 0, F.lit(False))
     return (edges.select(F.col(frm).alias("frm"), F.col(to).alias("to"),
-                         weight.cast("bigint").alias("w"), bad.alias("bad"))
+                         w.alias("w"), bad.alias("bad"))
             .groupBy("frm", "to").agg(F.min("w").alias("w"), F.max("bad").alias("bad")))
 
 
@@ -86,7 +84,7 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
     ``roots``: a one-column DataFrame ``root`` of vertex ids; ids that are no
     vertex and repeated ids have no effect.
-    Returns state ``(root, id, d[, hops][, path])`` with ``d`` a long.
+    Returns state ``(root, id, d[, hops][, path])`` with ``d`` a double.
     ``max_legs`` stops after that many rounds (a leg-limited search);
     ``max_rounds`` (default: vertex count + 1) raises ``IterationLimitReached``.
     ``start``: an earlier state with an ``is_new`` flag to continue from, for
@@ -105,16 +103,13 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     if e_all.where("bad").limit(1).count() > 0:
         scratch.drop(edge_path)
         raise ValueError("edge weights must be non-negative numbers")
-    # The edge table meets the frontier every round: broadcast it when its
-    # measured size allows, otherwise shuffle-join (adaptive skew splitting
-    # then spreads hub airports over several tasks).
-    e = broadcast_if_small(spark, e_all.select("frm", "to", "w"), edge_path)
+    e = e_all.select("frm", "to", "w")
 
     # Roots that are no vertex have no effect; repeated roots count once.
     ends = e_all.select(F.explode(F.array("frm", "to")).alias("root"))
     seeds = (roots.select(F.col("root").cast("bigint").alias("root")).distinct()
              .join(ends, "root", "left_semi"))
-    seeds = seeds.select("root", F.col("root").alias("id"), F.lit(0).cast("bigint").alias("d"))
+    seeds = seeds.select("root", F.col("root").alias("id"), F.lit(0.0).alias("d"))
     if mode in (DISTANCE_HOPS, PATH):
         seeds = seeds.withColumn("hops", F.lit(0))
     if mode == PATH:
@@ -123,7 +118,8 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     path = scratch.path("round-0")
     seeded = seeds.withColumn("is_new", F.lit(True))
     if start is not None:
-        seeded = start.select(*seeds.columns, F.col("is_new").cast("boolean"))
+        seeded = start.withColumn("d", F.col("d").cast("double")).select(
+            *seeds.columns, F.col("is_new").cast("boolean"))
     schema = seeded.schema  # reading with a known schema skips footer discovery each round
     frontier_schema = seeds.schema
     seeded.write.partitionBy("is_new").parquet(path)
@@ -165,28 +161,18 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
 
 def _merge(old: DataFrame, cand: DataFrame, mode: str) -> DataFrame:
     keys = ["root", "id"]
-    if mode == PATH:
+    if mode in (DISTANCE_HOPS, PATH):
+        rank = ["d", "hops", "path"] if mode == PATH else ["d", "hops"]
         both = (old.withColumn("is_new", F.lit(False))
                 .unionByName(cand.withColumn("is_new", F.lit(True))))
-        best = both.groupBy(*keys).agg(
-            F.min(F.struct("d", "hops", "path", "is_new")).alias("b"))
-        return best.select(*keys, "b.d", "b.hops", "b.path", "b.is_new")
-    if mode == DISTANCE_HOPS:
-        packed = F.shiftleft(F.col("d"), _HOP_BITS) + F.col("hops")
-    else:
-        packed = F.col("d")
-    both = (old.select(*keys, packed.alias("k"), F.lit(False).alias("n"))
-            .unionByName(cand.select(*keys, packed.alias("k"), F.lit(True).alias("n"))))
+        best = both.groupBy(*keys).agg(F.min(F.struct(*rank, "is_new")).alias("b"))
+        return best.select(*keys, *[f"b.{c}" for c in rank], "b.is_new")
+    both = (old.select(*keys, "d", F.lit(False).alias("n"))
+            .unionByName(cand.select(*keys, "d", F.lit(True).alias("n"))))
     best = both.groupBy(*keys).agg(
-        F.min("k").alias("k"),
-        F.min(F.when(~F.col("n"), F.col("k"))).alias("k_old"))
-    is_new = F.col("k_old").isNull() | (F.col("k") < F.col("k_old"))
-    if mode == DISTANCE_HOPS:
-        mask = F.lit((1 << _HOP_BITS) - 1).cast("bigint")
-        return best.select(*keys, F.shiftright("k", _HOP_BITS).alias("d"),
-                           F.col("k").bitwiseAND(mask).cast("int").alias("hops"),
-                           is_new.alias("is_new"))
-    return best.select(*keys, F.col("k").alias("d"), is_new.alias("is_new"))
+        F.min("d").alias("d"),
+        F.min(F.when(~F.col("n"), F.col("d"))).alias("d_old"))
+    return best.select(*keys, "d", (F.col("d_old").isNull() | (F.col("d") < F.col("d_old"))).alias("is_new"))
 
 
 def _single_root(vertices: DataFrame, root: int | None) -> DataFrame:

@@ -64,7 +64,11 @@ def _misra_gries(counters: int):
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        out = summary.rename("est").reset_index()
+        if summary.empty:
+            # A task without rows, or without a pair that stood out, has no index to reset.
+            out = pd.DataFrame({"org_id": [], "dest_id": [], "est": []})
+        else:
+            out = summary.rename("est").reset_index()
         out["rows"] = pd.Series([None] * len(out), dtype="Int64")
         total = pd.DataFrame({"org_id": pd.array([None], dtype="Int64"),
                               "dest_id": pd.array([None], dtype="Int64"),

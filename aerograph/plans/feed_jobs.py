@@ -24,7 +24,6 @@ from aerograph.session import Scratch
 from aerograph.sources import feed, tables
 from aerograph.sources.snapshots import SnapshotTable
 
-HEADER_PREFIX = "dofM,"
 
 
 # ---------------------------------------------------------------- ingest
@@ -78,10 +77,7 @@ def flight_csv_strict_load(spark: SparkSession, folder: str) -> DataFrame:
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per file delivery: lines, accepted, rejected, header lines, delivery number, line id range."""
     lines = tables.flight_lines(spark, folder)
-    # A header never passes validation, and rejected lines keep their text.
-    parsed = feed.parse_feed_lines(lines).select(
-        "file_name", "landed_at", "line_id", "accepted",
-        (~F.col("accepted") & F.col("line").startswith(HEADER_PREFIX)).alias("is_header"))
+    parsed = feed.parse_feed_lines(lines).select("file_name", "landed_at", "line_id", "accepted", "is_header")
     per = (parsed
            .groupBy("file_name", "landed_at")
            .agg(F.count(F.lit(1)).alias("lines"),
@@ -153,11 +149,15 @@ def feed_flights(lines: DataFrame) -> DataFrame:
     return h.fill_defaults(feed.accepted_lines(lines))
 
 
-def feed_route_summary(lines: DataFrame, label: str) -> DataFrame:
-    """Parse the lines once into a written ``route_summary`` that the report reads."""
+def feed_route_summary(lines: DataFrame, label: str, fill_codes: bool = True) -> DataFrame:
+    """Parse the lines once into a written ``route_summary`` that the report reads.
+
+    Without ``fill_codes`` an empty airport code stays NULL and is never an airport's label.
+    """
     spark = lines.sparkSession
     path = Scratch(spark, label).path("route-summary")
-    g.route_summary(feed_flights(lines)).write.parquet(path)
+    flights = feed_flights(lines) if fill_codes else h.fill_numbers(feed.accepted_lines(lines))
+    g.route_summary(flights).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -266,13 +266,16 @@ def shortest_itinerary(flights: DataFrame, origin: int | None, destination: int
             .select("origin", "destination", "distance", "hops", "path", "codes"))
 
 
-def shortest_itinerary_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The itinerary job end to end: busiest origin of the lines to the largest vertex id."""
-    summary = feed_route_summary(tables.flight_lines(spark, folder), "itinerary-report")
-    busiest = (summary.groupBy("org_id").agg(F.sum("flights").alias("n"))
-               .orderBy(F.desc("n"), F.asc("org_id")).select("org_id").first())
-    origin = None if busiest is None else busiest[0]
-    destination = largest_vertex(g.graph_edges(summary))
+def shortest_itinerary_report(spark: SparkSession, folder: str, origin: int | None = None,
+                              destination: int | None = None) -> DataFrame:
+    """The itinerary job end to end, by default from the busiest origin to the largest vertex id."""
+    summary = feed_route_summary(tables.flight_lines(spark, folder), "itinerary-report", fill_codes=False)
+    if origin is None:
+        busiest = (summary.groupBy("org_id").agg(F.sum("flights").alias("n"))
+                   .orderBy(F.desc("n"), F.asc("org_id")).select("org_id").first())
+        origin = None if busiest is None else busiest[0]
+    if destination is None:
+        destination = largest_vertex(g.graph_edges(summary))
     return shortest_itinerary(summary, origin, destination)
 
 

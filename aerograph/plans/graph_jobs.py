@@ -57,9 +57,12 @@ def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
 GRAPH_EDGES_SQL = f"WITH {EDGES_CTE} SELECT src, dst, CAST(dist AS INTEGER) AS dist FROM edges"
 
 
-def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every airport that departs or arrives, labelled with its smallest departure code."""
-    _, graph = _graph(spark, folder)
+def graph_vertices(spark: SparkSession, folder: str, default_label: str | None = None) -> DataFrame:
+    """Every airport that departs or arrives, labelled with its smallest departure code.
+
+    Airports that never depart get ``default_label``.
+    """
+    _, graph = _graph(spark, folder, default_label)
     return graph.vertices
 
 

@@ -69,13 +69,18 @@ def _field_checks(fields: Column) -> list[tuple[str, Column, Column]]:
     return out
 
 
+# How the header line of a feed file starts.
+HEADER_PREFIX = "dofM,"
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Validate and type every line.
 
     Input columns: ``line_id, file_name, landed_at, line`` and optionally
     ``line_no``.  Output: those columns except ``line``, plus ``fl_date``, the 17 typed feed fields,
     ``accepted`` (boolean), ``reason`` (NULL when accepted) and ``line``
-    (kept only for rejected lines, for the quarantine).
+    (kept only for rejected lines, for the quarantine), and ``is_header``.
+    ``fl_date`` comes from the file name and is NULL where that has no date.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     framed = F.concat(F.lit(","), text)
@@ -110,7 +115,6 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         if name not in FEED_STRING_COLUMNS:
             bad = F.get(F.col("_fields"), F.lit(i)).isNotNull() & F.col(f"_v_{name}").isNull()
             reason = reason.when(bad, F.lit(f"invalid {name}"))
-    reason = reason.when(F.col("_fl_date").isNull(), F.lit("no operating date in file name"))
 
     judged = (typed.withColumn("_fl_date", file_operating_date(F.col("file_name")))
               .withColumn("_reason", reason))
@@ -121,7 +125,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(f"_v_{name}")).alias(name) for name, _ in FEED_FIELDS],
         ok.alias("accepted"),
         F.col("_reason").alias("reason"),
-        F.when(~ok, F.col("line")).alias("line"))
+        F.when(~ok, F.col("line")).alias("line"),
+        F.coalesce(F.col("line").startswith(HEADER_PREFIX), F.lit(False)).alias("is_header"))
     # A one-row generator ends the parse: filters on its output (accepted,
     # reason, ...) cannot be pushed below it, which would otherwise copy the
     # field-splitting expression into every check and run it many times a row.
@@ -171,8 +176,10 @@ def read_feed_files(spark, path: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
-def read_flight_csv(spark, path: str, strict: bool = False) -> DataFrame:
-    """Typed flight rows from headerless 17-field CSV files.
+def read_flight_csv(spark, path: str, strict: bool = False, fl_date: str | None = None) -> DataFrame:
+    """Typed flight rows from headerless 17-field CSV files of any name.
+
+    ``fl_date`` is the operating date of files whose name has none.
 
     With ``strict`` the first malformed line fails the job, as a FAILFAST
     reader does; otherwise malformed lines are left out (see
@@ -181,4 +188,5 @@ def read_flight_csv(spark, path: str, strict: bool = False) -> DataFrame:
     parsed = parse_feed_lines(read_feed_files(spark, path))
     if strict:
         parsed = fail_on_rejects(parsed)
-    return parsed.where("accepted").select(*ACCEPTED_COLUMNS)
+    rows = parsed.where("accepted").select(*ACCEPTED_COLUMNS)
+    return rows.withColumn("fl_date", F.coalesce("fl_date", F.lit(fl_date).cast("date")))

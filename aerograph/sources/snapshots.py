@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
+        self._seen: int | None = None      # the version last read, which the next commit builds on
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -38,6 +40,9 @@ class SnapshotTable:
 
     # ------------------------------------------------------------ versions
 
+    def _at_seen(self) -> list[str]:
+        return [] if self._seen < 0 else self._entry(self._seen)
+
     def _latest(self) -> tuple[int, list[str]] | None:
         vdir = self._Path(f"{self.root}/{_VERSIONS}")
         if not self._fs.exists(vdir):
@@ -46,8 +51,10 @@ class SnapshotTable:
                           if s.getPath().getName().isdigit())
         if not versions:
             return None
-        latest = versions[-1]
-        stream = self._fs.open(self._Path(f"{self.root}/{_VERSIONS}/{latest:020d}"))
+        return versions[-1], self._entry(versions[-1])
+
+    def _entry(self, version: int) -> list[str]:
+        stream = self._fs.open(self._Path(f"{self.root}/{_VERSIONS}/{version:020d}"))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             folders = []
@@ -58,17 +65,33 @@ class SnapshotTable:
                 line = reader.readLine()
         finally:
             stream.close()
-        return latest, folders
+        return folders
 
     def _publish(self, folders: list[str]) -> None:
-        latest = self._latest()
-        version = 0 if latest is None else latest[0] + 1
-        entry = self._Path(f"{self.root}/{_VERSIONS}/{version:020d}")
-        out = self._fs.create(entry, False)  # fails if another writer took this version
+        """Make ``folders`` the version after the one that this writer started from.
+
+        The entry is written under a hidden name and then renamed, so a reader or a
+        crash never meets half of it.  The rename fails if the version exists, that is,
+        if another writer committed in between.
+        """
+        version = self._seen + 1
+        entry = f"{self.root}/{_VERSIONS}/{version:020d}"
+        draft = self._Path(f"{self.root}/{_VERSIONS}/.draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray("\n".join(folders).encode("utf-8")))
         finally:
             out.close()
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+        kind = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        try:
+            files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self._Path(entry)),
+                         self.spark.sparkContext._gateway.new_array(kind, 0))
+        except Py4JJavaError as error:
+            self._fs.delete(draft, False)
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer") from error
+        self._seen = version
 
     def _write(self, df: DataFrame) -> list[str]:
         """Write ``df`` to a new folder; the data folders it produced."""
@@ -93,6 +116,7 @@ class SnapshotTable:
 
     def folders(self) -> list[str] | None:
         latest = self._latest()
+        self._seen = -1 if latest is None else latest[0]
         return None if latest is None else latest[1]
 
     def read(self, partitions: list[str] | None = None, schema=None) -> DataFrame | None:
@@ -116,13 +140,16 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
+        if self._seen is None:
+            self.folders()
         self._publish(self._write(df))
 
     def commit_partitions(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df``; keep all others as they are."""
         if self.partition_col is None:
             raise ValueError("partial commits need a partition column")
+        before = self.folders() if self._seen is None else self._at_seen()
         new = self._write(df)
         replaced = {f.rsplit("/", 1)[-1] for f in new}
-        kept = [f for f in (self.folders() or []) if f.rsplit("/", 1)[-1] not in replaced]
+        kept = [f for f in (before or []) if f.rsplit("/", 1)[-1] not in replaced]
         self._publish(kept + new)
