@@ -39,7 +39,7 @@ STATS = [T.StructField(n, T.LongType()) for n in
          ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")]
 # Transformed statistics, each with the least spread it is taken to have in any group.
 VECTOR = {
-    "ln(n_words)": 0.5,
+    "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_dup_lines / n_lines)": 0.25,
