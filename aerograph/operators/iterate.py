@@ -10,7 +10,6 @@ file-system check for the ``is_new=true`` folder, not an extra Spark job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerograph.session import Scratch
