@@ -60,7 +60,7 @@ def strong_components(pairs: DataFrame) -> DataFrame:
     """``(id, component, size)`` along edge direction; component = smallest id in it.
 
     Each pass trims vertices without an incoming or without an outgoing edge
-    (they are components of their own), colours every remaining vertex with
+    (they are components of their own) until none is left, colours every remaining vertex with
     the smallest id that reaches it, and takes as one component each colour
     root ``c`` together with the vertices of colour ``c`` that reach ``c``
     through vertices of that colour.  Those are removed and the pass repeats
@@ -75,19 +75,24 @@ def strong_components(pairs: DataFrame) -> DataFrame:
     passes = 0
     while True:
         passes += 1
+        # Trimming a vertex can leave its neighbours without an edge on one side.
         live = (edges.join(active.withColumnRenamed("id", "frm"), "frm", "left_semi")
                 .join(active.withColumnRenamed("id", "to"), "to", "left_semi"))
         live = store.keep(live, f"live-{passes}")
         has_in = live.select(F.col("to").alias("id")).distinct()
         has_out = live.select(F.col("frm").alias("id")).distinct()
         core = active.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
-        trimmed = active.join(core, "id", "left_anti")
-        found.append(store.keep(trimmed.select("id", F.col("id").alias("component")), f"trim-{passes}"))
-        core = store.keep(core, f"core-{passes}")
-        if core.limit(1).count() == 0:
+        trimmed = store.keep(active.join(core, "id", "left_anti").select("id", F.col("id").alias("component")),
+                             f"trim-{passes}")
+        found.append(trimmed)
+        shrunk = not trimmed.isEmpty()
+        if shrunk:
+            edges, active = live, store.keep(core, f"core-{passes}")
+        if active.isEmpty():
             break
-        live = (live.join(core.withColumnRenamed("id", "frm"), "frm", "left_semi")
-                .join(core.withColumnRenamed("id", "to"), "to", "left_semi"))
+        if shrunk:
+            continue
+        core = active
         colour = propagate_min(live, core.withColumn("label", F.col("id")),
                                store=RoundStore(spark, f"colour-{passes}"))
         colour = store.keep(colour, f"colour-{passes}")

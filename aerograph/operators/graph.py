@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.functions.expressions import route_distance
+from aerograph.session import Scratch
 
 
 def routes_distinct(flights: DataFrame) -> DataFrame:
@@ -91,6 +92,13 @@ def route_summary(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"))
 
 
+def stored_route_summary(flights: DataFrame, label: str) -> DataFrame:
+    """``route_summary`` written once, so that a job reads its flights a single time."""
+    path = Scratch(flights.sparkSession, label).path("route-summary")
+    route_summary(flights).write.parquet(path)
+    return flights.sparkSession.read.parquet(path)
+
+
 @dataclass
 class RouteGraph:
     """Edges, vertices and departure codes derived from one flight table.

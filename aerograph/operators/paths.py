@@ -78,7 +78,7 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
           weight: Column | None = None, reverse: bool = False,
           max_rounds: int | None = None, max_legs: int | None = None,
           label: str = "paths", start: DataFrame | None = None,
-          validate: Column | None = None) -> SearchResult:
+          validate: Column | None = None, wanted: DataFrame | None = None) -> SearchResult:
     """Best distances from every root (or towards it when ``reverse``).
 
     ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
@@ -92,6 +92,9 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     and ``roots`` is then ignored.
     ``validate``: a further edge column that must not be negative (the
     distance, when the weight is derived from it).
+    ``wanted``: ``(root, id)`` pairs, if only their answers matter.  Whatever lies
+    beyond the farthest of a root's wanted vertices is then left out of the state.
+    While one of them has not been reached, that root is searched in full.
     """
     spark = edges.sparkSession
     weight = F.col("dist") if weight is None else weight
@@ -129,6 +132,12 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         return SearchResult(spark.createDataFrame([], seeds.schema), 0)
     state = spark.read.schema(schema).parquet(path)
 
+    if wanted is not None:
+        # A pair whose end is no vertex has no answer to wait for.
+        wanted_path = scratch.path("wanted")
+        (wanted.join(ends.select(F.col("root").alias("id")).distinct(), "id", "left_semi")
+         .select("root", "id").distinct().write.parquet(wanted_path))
+        wanted = spark.read.parquet(wanted_path)
     rounds = 0
     while True:
         if max_legs is not None and rounds >= max_legs:
@@ -146,6 +155,11 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
               if mode == PATH else []))
         old = state.select(*state_cols)
         merged = _merge(old, cand, mode)
+        if wanted is not None:
+            # Weights are not negative, so no best path leads through a vertex farther than its end.
+            reach = (wanted.join(state.select("root", "id", "d"), ["root", "id"], "left").groupBy("root")
+                     .agg(F.max(F.coalesce("d", F.lit(float("inf")))).alias("reach")))
+            merged = merged.join(reach, "root").where("d <= reach")
         rounds += 1
         next_path = scratch.path(f"round-{rounds}")
         merged.select(*schema.fieldNames()).write.partitionBy("is_new").parquet(next_path)

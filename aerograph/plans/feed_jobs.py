@@ -19,7 +19,7 @@ from aerograph.operators import merge as m
 from aerograph.operators import paths as p
 from aerograph.operators.iterate import path_exists
 from aerograph.operators.ranking import top_k
-from aerograph.plans.params import landmark_set, largest_vertex
+from aerograph.plans.params import busiest_origin, landmark_set, largest_vertex
 from aerograph.session import Scratch
 from aerograph.sources import feed, tables
 from aerograph.sources.snapshots import SnapshotTable
@@ -154,11 +154,8 @@ def feed_route_summary(lines: DataFrame, label: str, fill_codes: bool = True) ->
 
     Without ``fill_codes`` an empty airport code stays NULL and is never an airport's label.
     """
-    spark = lines.sparkSession
-    path = Scratch(spark, label).path("route-summary")
     flights = feed_flights(lines) if fill_codes else h.fill_numbers(feed.accepted_lines(lines))
-    g.route_summary(flights).write.parquet(path)
-    return spark.read.parquet(path)
+    return g.stored_route_summary(flights, label)
 
 
 def network_statistics(flights: DataFrame, threshold: int = 1000, k: int = 3) -> DataFrame:
@@ -271,9 +268,7 @@ def shortest_itinerary_report(spark: SparkSession, folder: str, origin: int | No
     """The itinerary job end to end, by default from the busiest origin to the largest vertex id."""
     summary = feed_route_summary(tables.flight_lines(spark, folder), "itinerary-report", fill_codes=False)
     if origin is None:
-        busiest = (summary.groupBy("org_id").agg(F.sum("flights").alias("n"))
-                   .orderBy(F.desc("n"), F.asc("org_id")).select("org_id").first())
-        origin = None if busiest is None else busiest[0]
+        origin = busiest_origin(summary)
     if destination is None:
         destination = largest_vertex(g.graph_edges(summary))
     return shortest_itinerary(summary, origin, destination)

@@ -13,8 +13,9 @@ from aerograph.operators.degrees import total_degrees
 
 
 def busiest_origin(flights: DataFrame) -> int | None:
-    """The origin id with most flight rows, ties to the smallest id."""
-    row = (flights.groupBy("org_id").agg(F.count(F.lit(1)).alias("n"))
+    """The origin id with most flights, in flight rows or their ``route_summary``; ties to the smallest id."""
+    n = F.sum("flights") if "flights" in flights.columns else F.count(F.lit(1))
+    row = (flights.groupBy("org_id").agg(n.alias("n"))
            .orderBy(F.desc("n"), F.asc("org_id")).select("org_id").first())
     return None if row is None else row[0]
 

@@ -23,8 +23,9 @@ DEFAULT_MAX_LEGS = 2
 
 
 def _graph(spark: SparkSession, folder: str):
-    flights = tables.flights(spark, folder)
-    return flights, g.RouteGraph.from_flights(flights)
+    """The route summary of the history, which is read once for it, and the graph it gives."""
+    summary = g.stored_route_summary(tables.flights(spark, folder), "path-job")
+    return summary, g.RouteGraph.from_flights(summary)
 
 
 def search_sql(roots: str, kind: str, reverse: bool = False, weight: str = "dist") -> str:
@@ -61,8 +62,8 @@ CORE_LANDMARKS_SQL = "SELECT airport_id AS root FROM landmark_airports WHERE set
 
 def shortest_paths_from(spark: SparkSession, folder: str, origin: int | None = None) -> DataFrame:
     """Least distance, legs and path from one origin (the busiest by default) to every airport."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     return p.shortest_paths_from(graph.edges, graph.vertices, origin)
 
 
@@ -74,8 +75,8 @@ WHERE EXISTS (SELECT 1 FROM roots)"""
 
 def shortest_paths_to(spark: SparkSession, folder: str, destination: int | None = None) -> DataFrame:
     """Least distance, legs and path from every airport to one destination (the busiest origin)."""
-    flights, graph = _graph(spark, folder)
-    destination = busiest_origin(flights) if destination is None else destination
+    summary, graph = _graph(spark, folder)
+    destination = busiest_origin(summary) if destination is None else destination
     return p.shortest_paths_to(graph.edges, graph.vertices, destination)
 
 
@@ -88,8 +89,8 @@ WHERE EXISTS (SELECT 1 FROM roots)"""
 def path_itinerary(spark: SparkSession, folder: str, origin: int | None = None,
                    destination: int | None = None) -> DataFrame:
     """The best path from the busiest origin to the largest vertex id as ordered stops."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     destination = largest_vertex(graph.edges) if destination is None else destination
     return p.path_itinerary(graph.edges, graph.vertices, origin, destination)
 
@@ -137,8 +138,8 @@ SELECT id, root AS landmark, s::INTEGER AS hops FROM best"""
 
 def cheapest_fares_from(spark: SparkSession, folder: str, origin: int | None = None) -> DataFrame:
     """Least total fare (50 + dist/20 per leg) from the busiest origin to every reachable airport."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     return p.cheapest_fares_from(graph.edges, graph.vertices, origin)
 
 
@@ -149,8 +150,8 @@ SELECT id, s.d / 20.0 AS fare, s.h AS legs FROM best"""
 def reachable_within_legs(spark: SparkSession, folder: str, origin: int | None = None,
                           max_legs: int = DEFAULT_MAX_LEGS) -> DataFrame:
     """Airports within at most K legs (2 by default) of the busiest origin, with fewest legs."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     return p.reachable_within_legs(graph.edges, graph.vertices, origin, max_legs)
 
 
@@ -160,8 +161,8 @@ SELECT id, s::INTEGER AS legs FROM best WHERE s <= {DEFAULT_MAX_LEGS}"""
 
 def round_trip_reachability(spark: SparkSession, folder: str, origin: int | None = None) -> DataFrame:
     """Airports reachable from the busiest origin and back, with both least distances."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     return p.round_trip_reachability(graph.edges, graph.vertices, origin)
 
 
@@ -200,8 +201,8 @@ LEFT JOIN best x ON x.root = a.root AND x.id = b.root"""
 def shortest_path_between(spark: SparkSession, folder: str, origin: int | None = None,
                           destination: int | None = None) -> DataFrame:
     """The best route between two airports (busiest origin to largest id by default)."""
-    flights, graph = _graph(spark, folder)
-    origin = busiest_origin(flights) if origin is None else origin
+    summary, graph = _graph(spark, folder)
+    origin = busiest_origin(summary) if origin is None else origin
     destination = largest_vertex(graph.edges) if destination is None else destination
     found = p.shortest_paths_from(graph.edges, graph.vertices, origin)
     return (found.where(F.col("id") == F.lit(destination).cast("bigint"))
@@ -218,8 +219,8 @@ WHERE v.id = ({LARGEST_VERTEX_SQL}) AND EXISTS (SELECT 1 FROM roots)"""
 def landmark_distance_between(spark: SparkSession, folder: str, start: int | None = None,
                               set_name: str = DEFAULT_LANDMARK_SET) -> DataFrame:
     """Distance from one airport (the busiest origin) to each landmark it can reach."""
-    flights, graph = _graph(spark, folder)
-    start = busiest_origin(flights) if start is None else start
+    summary, graph = _graph(spark, folder)
+    start = busiest_origin(summary) if start is None else start
     marks = landmark_set(tables.landmark_airports(spark, folder), set_name)
     return (p.landmark_distances(graph.edges, marks)
             .where(F.col("id") == F.lit(start).cast("bigint"))

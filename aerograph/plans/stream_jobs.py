@@ -16,9 +16,12 @@ from aerograph.sources import tables
 from aerograph.streaming import line_streams as ls
 
 
+FILES_PER_BATCH = 1000   # bounds a micro-batch when a large backlog is waiting
+
+
 def _stream(spark: SparkSession, folder: str, label: str):
     scratch = Scratch(spark, label)
-    source = ls.line_stream(spark, tables.table_path(folder, "flight_lines"))
+    source = ls.line_stream(spark, tables.table_path(folder, "flight_lines"), FILES_PER_BATCH)
     return source, scratch.path("out"), scratch.path("checkpoint")
 
 

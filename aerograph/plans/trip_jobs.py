@@ -3,6 +3,8 @@
 The search runs once per distinct origin, with every origin relaxed in the
 same rounds, and the answers are joined back to the requests; repeated pairs
 therefore get identical answers, and a hot pair never multiplies the search.
+An origin's search ends at its farthest requested destination, so its state does
+not cover every airport.
 """
 
 from __future__ import annotations
@@ -19,21 +21,21 @@ from aerograph.sources import tables
 
 
 def _inputs(spark: SparkSession, folder: str):
-    flights = tables.flights(spark, folder)
-    edges = g.graph_edges(flights)
+    edges = g.graph_edges(g.stored_route_summary(tables.flights(spark, folder), "trip-job"))
     requests = tables.trip_requests(spark, folder).select("request_id", "origin_id", "dest_id")
     return edges, requests
 
 
-def _roots(requests: DataFrame) -> DataFrame:
-    """Origins worth searching from: those of requests that name a destination."""
-    return requests.where(F.col("dest_id").isNotNull()).select(F.col("origin_id").alias("root"))
+def _wanted(requests: DataFrame) -> DataFrame:
+    """``(root, id)``: the airport pairs that requests ask for."""
+    return requests.where("dest_id IS NOT NULL").select(
+        F.col("origin_id").alias("root"), F.col("dest_id").alias("id")).distinct()
 
 
 def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Shortest-distance itinerary (distance, hops, path) for every request."""
-    roots = _roots(requests)
-    state = p.relax(edges, roots, mode=p.PATH, label="trip-itineraries").state
+    wanted = _wanted(requests)
+    state = p.relax(edges, wanted.select("root"), mode=p.PATH, label="trip-itineraries", wanted=wanted).state
     answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
                            F.col("d").cast("double").alias("distance"), "hops", "path")
     return (requests.join(answers, ["origin_id", "dest_id"], "left")
@@ -42,9 +44,9 @@ def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
 
 def fares(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Cheapest fare and its fewest legs for every request."""
-    roots = _roots(requests)
-    state = p.relax(edges, roots, mode=p.DISTANCE_HOPS, weight=fare_units(F.col("dist")),
-                    validate=F.col("dist"), label="trip-fares").state
+    wanted = _wanted(requests)
+    state = p.relax(edges, wanted.select("root"), mode=p.DISTANCE_HOPS, weight=fare_units(F.col("dist")),
+                    validate=F.col("dist"), label="trip-fares", wanted=wanted).state
     answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
                            fare_from_units(F.col("d")).alias("fare"), F.col("hops").alias("legs"))
     return (requests.join(answers, ["origin_id", "dest_id"], "left")

@@ -14,8 +14,9 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,6 @@ from aerograph.sources.snapshots import SnapshotTable
 from aerograph.sources.tables import FLIGHT_LINES_SCHEMA
 
 LATE_AFTER_DAYS = 4
-REDELIVERY_WINDOW = "7 days"
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,6 +94,52 @@ def ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
             rows.where(F.col("outcome") == "rejected").select(*feed.QUARANTINE_COLUMNS))
 
 
+# ------------------------------------------------- counts per operating day
+
+
+FIRST_DELIVERY_SCHEMA = T.StructType([
+    T.StructField("day", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("line_id", T.LongType()), T.StructField("fl_date", T.DateType()),
+    T.StructField("org_id", T.LongType()), T.StructField("dest_id", T.LongType())])
+
+
+def recount_days(lines: DataFrame, wanted: Column, count: Callable[[DataFrame], DataFrame],
+                 out: str, checkpoint: str) -> None:
+    """Keep counts of accepted lines current, each file line counted once by its earliest delivery.
+
+    First deliveries are a stored table partitioned by operating day, not operator
+    state.  A batch reads and rewrites only the days of its files and counts those
+    days anew, so results do not depend on the order of files, on batch boundaries or
+    on how late a file is delivered again, and a repeated batch changes nothing.
+    ``count`` turns first deliveries into rows that keep their ``day``.
+    """
+    spark = lines.sparkSession
+    seen = SnapshotTable(spark, f"{out}/lines", partition_col="day")
+    counts = SnapshotTable(spark, f"{out}/counts", partition_col="day")
+
+    def day(date: Column) -> Column:
+        return F.coalesce(date.cast("string"), F.lit("undated")).alias("day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One value per operating day: a calendar-bounded list.
+        days = [r[0] for r in batch.select(day(feed.file_operating_date(F.col("file_name")))).distinct().collect()]
+        rows = _accepted(batch).where(wanted).select(day(F.col("fl_date")), *FIRST_DELIVERY_SCHEMA.names[1:])
+        known = seen.read(days, FIRST_DELIVERY_SCHEMA)
+        rows = rows if known is None else known.unionByName(rows)
+        keys, values = FIRST_DELIVERY_SCHEMA.names[:3], FIRST_DELIVERY_SCHEMA.names[3:]
+        first = rows.groupBy(*keys).agg(F.min(F.struct(*values)).alias("first"))
+        seen.commit_partitions(first.select(*keys, "first.*"))
+        counts.commit_partitions(count(seen.read(days, FIRST_DELIVERY_SCHEMA)))
+    run_available(lines.writeStream.foreachBatch(write), checkpoint)
+
+
+def recounted(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The current counts of all days."""
+    found = SnapshotTable(spark, f"{out}/counts", partition_col="day")
+    return spark.createDataFrame([], schema) if not found.folders() else found.read(schema=schema)
+
+
 # ------------------------------------------------------------- route counts
 
 
@@ -102,30 +148,17 @@ ROUTE_COUNT_SCHEMA = T.StructType([T.StructField("org_id", T.LongType()),
                                    T.StructField("flights", T.LongType())])
 
 
-def route_flight_counts_stream(lines: DataFrame, out: str, checkpoint: str,
-                               redelivery_window: str | None = None) -> None:
-    """Running flights per airport pair; a file line counts once over all deliveries.
+def route_flight_counts_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Running flights per airport pair; a file line counts once over all deliveries."""
+    def count(known: DataFrame) -> DataFrame:
+        return known.groupBy("day", "org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights"))
 
-    By default every file line ever seen is remembered, which is exact for
-    re-deliveries at any distance.  With ``redelivery_window`` (for example
-    ``"7 days"``) lines are remembered only for that much landing time, which
-    bounds the state for streams that run indefinitely.
-    """
-    rows = (_accepted(lines)
-            .where(F.col("org_id").isNotNull() & F.col("dest_id").isNotNull()))
-    if redelivery_window is None:
-        once = rows.dropDuplicates(["file_name", "line_no"])
-    else:
-        once = (rows.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-                .withWatermark("_landed", redelivery_window)
-                .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
-    counts = once.groupBy("org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights"))
-    run_available(counts.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, i: _write_batch(df, out, i)), checkpoint)
+    recount_days(lines, F.col("org_id").isNotNull() & F.col("dest_id").isNotNull(), count, out, checkpoint)
 
 
 def route_flight_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out, ROUTE_COUNT_SCHEMA), ["org_id", "dest_id"], ["flights"])
+    days = recounted(spark, out, ROUTE_COUNT_SCHEMA)
+    return days.groupBy("org_id", "dest_id").agg(F.sum("flights").alias("flights"))
 
 
 # ------------------------------------------------------------------ degrees
@@ -166,36 +199,25 @@ DEPARTURE_SCHEMA = T.StructType([T.StructField("fl_date", T.DateType()),
 
 
 def daily_departures_stream(lines: DataFrame, out: str, checkpoint: str,
-                            late_after_days: int = LATE_AFTER_DAYS,
-                            redelivery_window: str = REDELIVERY_WINDOW) -> None:
+                            late_after_days: int = LATE_AFTER_DAYS) -> None:
     """Departures per operating date and origin, late-landing lines counted apart.
 
-    A line is late when it lands ``late_after_days`` or more after its
-    operating date; late lines never add to departures.  Repeated deliveries
-    of a file line are dropped with state kept only for ``redelivery_window``
-    of landing time, and counting is stateless per batch (increments summed
-    when read), so state stays bounded however long the stream runs.
+    A line is late when its first delivery lands ``late_after_days`` or more after
+    its operating date; late lines never add to departures.  Lines of files
+    without a date are never late.
     """
     deadline = F.to_timestamp_ntz(F.date_add("fl_date", late_after_days).cast("string"))
-    rows = (_accepted(lines).where(F.col("org_id").isNotNull())
-            .withColumn("_landed", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_landed", redelivery_window)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-            .select("fl_date", "org_id", (F.col("landed_at") >= deadline).alias("late")))
+    late = F.coalesce(F.col("landed_at") >= deadline, F.lit(False))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("fl_date", "org_id").agg(
-            F.count_if(~F.col("late")).alias("departures"),
-            F.count_if(F.col("late")).alias("late_lines"))
-        _write_batch(inc, out, batch_id)
-    run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    def count(known: DataFrame) -> DataFrame:
+        return known.groupBy("day", "fl_date", "org_id").agg(
+            F.count_if(~late).alias("departures"), F.count_if(late).alias("late_lines"))
+
+    recount_days(lines, F.col("org_id").isNotNull(), count, out, checkpoint)
 
 
 def daily_departures(spark: SparkSession, out: str) -> DataFrame:
-    inc = read_batches(spark, out, DEPARTURE_SCHEMA)
-    return (inc.groupBy("fl_date", "org_id")
-            .agg(F.sum("departures").cast("bigint").alias("departures"),
-                 F.sum("late_lines").cast("bigint").alias("late_lines")))
+    return recounted(spark, out, DEPARTURE_SCHEMA)
 
 
 # ------------------------------------------------------- new route alerts
@@ -209,8 +231,15 @@ ALERT_SCHEMA = T.StructType([T.StructField("org_id", T.LongType()),
 
 
 def new_route_alerts_stream(lines: DataFrame, history: DataFrame, out: str, checkpoint: str) -> None:
-    """Pairs seen in the stream but never in the history; each alerted once."""
-    flown = history.select("org_id", "dest_id").distinct()
+    """Pairs seen in the stream but never in the history; each alerted once.
+
+    The flown pairs are stored when the stream first starts, so that batches do not
+    read the history again.
+    """
+    stored = SnapshotTable(lines.sparkSession, f"{out}/flown")
+    if stored.folders() is None:
+        stored.commit(history.select("org_id", "dest_id").distinct())
+    flown = stored.read()
     pairs = (_accepted(lines)
              .where(F.col("org_id").isNotNull() & F.col("dest_id").isNotNull())
              .join(flown, ["org_id", "dest_id"], "left_anti")

@@ -35,13 +35,26 @@ def test_route_counts_equal_batch(spark, sf001):
     assert_same(spark_rows(sj.stream_route_flight_counts(spark, sf001)), spark_rows(want))
 
 
-def test_route_counts_with_bounded_window(spark, sf0001):
+@pytest.mark.parametrize("files", [["first", "again"], ["again", "first"], ["both"]])
+def test_files_delivered_again_count_once_in_any_order(spark, sf0001, files):
+    lines = tables.flight_lines(spark, sf0001)
+    again = lines.withColumns({"line_id": F.col("line_id") + 10**9,
+                               "landed_at": F.col("landed_at") + F.expr("INTERVAL 30 DAYS")})
+    parts = {"first": lines, "again": again, "both": again.unionByName(lines)}
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(os.path.join(root, "landing"))
+    for kind in ("counts", "departures"):
+        os.makedirs(os.path.join(root, kind))
+    for step, name in enumerate(files):
+        stage(spark, parts[name], os.path.join(root, "landing"), f"{step}-{name}")
+        source = ls.line_stream(spark, os.path.join(root, "landing"), max_files_per_trigger=1)
+        ls.route_flight_counts_stream(source, f"{root}/counts/out", f"{root}/counts/ck")
+        ls.daily_departures_stream(source, f"{root}/departures/out", f"{root}/departures/ck")
     want = (accepted_with_ids(spark, sf0001).dropDuplicates(["file_name", "line_no"])
             .groupBy("org_id", "dest_id").agg(F.count(F.lit(1)).alias("flights")))
-    root = tempfile.mkdtemp(prefix="run-")
-    source = ls.line_stream(spark, tables.table_path(sf0001, "flight_lines"))
-    ls.route_flight_counts_stream(source, root + "/out", root + "/ck", redelivery_window="7 days")
-    assert_same(spark_rows(ls.route_flight_counts(spark, root + "/out")), spark_rows(want))
+    assert_same(spark_rows(ls.route_flight_counts(spark, f"{root}/counts/out")), spark_rows(want))
+    assert_same(spark_rows(ls.daily_departures(spark, f"{root}/departures/out")),
+                spark_rows(batch_departures(lines)))
 
 
 def test_degrees_equal_batch(spark, sf001):
@@ -52,14 +65,17 @@ def test_degrees_equal_batch(spark, sf001):
     assert_same(spark_rows(sj.stream_degree_updates(spark, sf001)), spark_rows(want))
 
 
-def test_daily_departures_equal_batch(spark, sf001):
-    rows = feed.parse_feed_lines(tables.flight_lines(spark, sf001)).where("accepted").where(
-        F.col("org_id").isNotNull())
+def batch_departures(lines):
+    rows = feed.parse_feed_lines(lines).where("accepted").where(F.col("org_id").isNotNull())
     first = Window.partitionBy("file_name", "line_no").orderBy("landed_at", "line_id")
     once = rows.withColumn("n", F.row_number().over(first)).where("n = 1")
     late = F.col("landed_at") >= F.to_timestamp_ntz(F.date_add("fl_date", 4).cast("string"))
-    want = (once.groupBy("fl_date", "org_id")
+    return (once.groupBy("fl_date", "org_id")
             .agg(F.count_if(~late).alias("departures"), F.count_if(late).alias("late_lines")))
+
+
+def test_daily_departures_equal_batch(spark, sf001):
+    want = batch_departures(tables.flight_lines(spark, sf001))
     assert_same(spark_rows(sj.stream_daily_airport_departures(spark, sf001)), spark_rows(want))
 
 

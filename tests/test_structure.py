@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from aerograph.operators import components
 from aerograph.operators.pagerank import pagerank
 from aerograph.plans import structure_jobs as sj
 from tests.helpers import assert_same, duck_rows, spark_rows
@@ -18,6 +19,16 @@ def test_components_match_sql(spark, data_root, job, sql, scale):
     assert_same(spark_rows(job(spark, folder)), duck_rows(folder, sql))
 
 
+def test_network_without_cycles_needs_no_search(spark, monkeypatch):
+    def search(*args, **kwargs):
+        raise AssertionError("searched")
+
+    monkeypatch.setattr(components, "propagate_min", search)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(7)], "a long, b long")
+    found = components.strong_components(chain).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 1) for i in range(8)]
+
+
 def exact_pagerank(edges, d=0.85):
     ids = sorted({v for e in edges for v in e})
     ix = {v: i for i, v in enumerate(ids)}
