@@ -5,11 +5,11 @@ are picked up in arrival order).  Sinks are written from ``foreachBatch``
 into one folder per micro-batch id, overwritten on replay, so a batch that is
 re-run after a failure or restart replaces its own output instead of adding
 to it; together with the query checkpoint this gives exactly-once results.
-Final tables are compacted from those folders at read time.
+Final tables are compacted from those folders at read time.  Counts that must not
+count a file line twice are kept by operating day instead (``recount_days``).
 
 Progress and operator state live in a checkpoint folder below the session's
-``spark.checkpoint.dir``; large deduplication state is best kept in the
-RocksDB state store provider.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
