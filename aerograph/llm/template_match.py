@@ -4,8 +4,10 @@ A text becomes a template when numbers, names and units are replaced by typed
 placeholders.  Windows of eight template words are hash-joined with those of the
 benchmark, so a question is found even when its numbers and names were changed.
 Windows also match word for word, whatever their case (of Latin letters).
-A match with other values counts only if the replaced words map one to one, the
-same way in every window of that stretch; unrelated sentences of one shape fail.
+A match with other values counts only if each replaced word becomes the same new
+word throughout that stretch.  Different words may become one, as small numbers
+often coincide.  Where a word has several replacements, only the windows with the
+one that most windows hold count, or those that match word for word if they are more.
 
 A fixed-size bitmap of the benchmark's window hashes travels to every task and
 keeps nearly all other windows of the corpus out of the join.  A larger benchmark
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.llm.text_arrays import Texts, mix, slices, windows
@@ -121,6 +123,26 @@ def bitmap_of(spark: SparkSession, benchmark: DataFrame) -> np.ndarray:
     return np.unpackbits(blocks.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
 
 
+def consistent(found: Column) -> Column:
+    """The windows of one stretch, ``(item_at, slots (theirs, words))`` each, without those that replace
+    a word otherwise than most windows do."""
+    def named(value: Column, result) -> Column:
+        # The one-element array names the value, so that it is computed once.
+        return F.transform(F.array(value), result)[0]
+
+    def without_losers(slots: Column) -> Column:
+        rivals = F.filter(slots, lambda s: F.size(F.filter(slots, lambda t: t["theirs"] == s["theirs"])) > 1)
+        counted = F.transform(rivals, lambda s: F.struct(
+            F.size(F.filter(found, lambda w: F.array_contains(w["slots"], s))).alias("n"), s.alias("slot")))
+        return named(counted, lambda all_: named(
+            F.transform(F.filter(all_, lambda s: F.exists(
+                all_, lambda t: (t["slot"]["theirs"] == s["slot"]["theirs"]) & (t > s))), lambda s: s["slot"]),
+            lambda lost: F.filter(found, lambda w: ~F.arrays_overlap(w["slots"], lost))))
+
+    return named(F.array_distinct(F.flatten(found["slots"])), lambda slots: F.when(
+        F.size(F.array_distinct(slots["theirs"])) == F.size(slots), found).otherwise(without_losers(slots)))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, covered)``: documents that hold a benchmark item, perhaps with other values.
 
@@ -135,12 +157,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.col("words").alias("theirs"))
     matches = (found.select("window", F.col("id").alias("doc_id"), "at", "words").join(items, "window")
                .groupBy("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set("item_at").alias("places"),
-                    F.collect_set(F.when(F.col("theirs") == F.col("words"), F.col("item_at"))).alias("equal"),
-                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("theirs", "words")))).alias("slots")))
-    size = F.size("slots")
-    steady = ((F.size(F.array_distinct("slots.theirs")) == size) & (F.size(F.array_distinct("slots.words")) == size))
-    matches = matches.withColumn("places", F.when(steady, F.col("places")).otherwise(F.col("equal")))
+             .agg(F.collect_set(F.struct("item_at", F.arrays_zip("theirs", "words").alias("slots"))).alias("found"))
+             .withColumn("places", consistent(F.col("found"))["item_at"])
+             .withColumn("equal", F.filter("found", lambda w: F.forall(w["slots"], lambda s: s["theirs"] == s["words"]))["item_at"])
+             .withColumn("places", F.when(F.size("equal") > F.size("places"), F.col("equal")).otherwise(F.col("places"))))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("n")
     return (matches.groupBy("doc_id", "item_id", "n").agg(covered.alias("covered"))
             .where(F.col("covered") >= COVERED).select("doc_id", "item_id", "covered"))

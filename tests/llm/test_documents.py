@@ -98,6 +98,20 @@ def test_reparameterised_question(spark, docs):
     assert template_match.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_coinciding_and_conflicting_values(spark):
+    """Two values may become one, and a value with two replacements costs only some windows."""
+    def question(a, b, c, name="Tom"):
+        return f"Tom has {a} apples and gives Anna {b} of them, how many apples does {name} have left after {c} days?"
+
+    items = spark.createDataFrame([(1, question(12, 5, 3)), (2, question(5, 5, 3).replace("apples", "pears"))],
+                                  "item_id long, text string")
+    texts = [question(9, 3, 3), question(9, 4, 6).replace("apples", "pears"), question(12, 5, 3, "Max")]
+    docs = spark.createDataFrame([(i, prose(30) + " " + t + " " + prose(30)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): round(13 * r.covered) for r in template_match.contaminated(docs, items).collect()}
+    assert found == {(0, 1): 13, (1, 2): 10, (2, 1): 12}
+
+
 def test_quality_learns_and_handles_missing_labels(spark, docs):
     rows = [(i, prose(80) if i % 2 else "BUY!! " * 80) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
