@@ -1,10 +1,13 @@
 """Licences of files, from their notices or from the nearest licence file above.
 
-The lines of a file that speak of licensing, and the whole text of licence files,
-are compared with short templates by the cosine of TF-IDF vectors.  Vectors are
-sparse: one row per file and term, joined with the templates on the term.  A file
-without a notice takes the licence of the licence file in the nearest directory
-above it, found by joining every directory's ancestors with the licensed ones.
+A licence text is known by its title with version or by the clauses that set it
+apart from its relatives: the clauses that a file holds are compared with those of
+each licence.  Where a file holds none, the lines that speak of licensing, and the
+whole text of licence files, are compared with short templates by the cosine of
+TF-IDF vectors.  Vectors are sparse: one row per file and term, joined with the
+templates on the term.  A file without a notice takes the licence of the licence
+file in the nearest directory above it, found by joining every directory's
+ancestors with the licensed ones.
 Everything is a DataFrame expression that the JVM runs.
 """
 
@@ -34,6 +37,68 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright; CC0 1.0 public domain"),
 ]
+# Titles and clauses of whole licence texts, as patterns of their lower-case words.
+_GNU = r"gnu {0}general public license (?:version {1} {2}|(?:version {1} )?as published by the free software foundation " \
+       r"(?:either )?version {1}(?: |$)|version {1} as published by)"
+CLAUSES = {
+    "gpl 1": _GNU.format("", "1", "february 1989"),
+    "gpl 2": _GNU.format("", "2", "june 1991"),
+    "gpl 3": _GNU.format("", "3", "29 june 2007"),
+    "lgpl 2": _GNU.format("library ", "2", "june 1991"),
+    "lgpl 2.1": _GNU.format("lesser ", r"2\.1", "february 1999"),
+    "lgpl 3": _GNU.format("lesser ", "3", "29 june 2007"),
+    "agpl 3": _GNU.format("affero ", "3", "19 november 2007"),
+    "gfdl 1.2": r"gnu free documentation license version 1\.2 november 2002",
+    "gfdl 1.3": r"gnu free documentation license version 1\.3 3 november 2008",
+    "apache 2": r"apache license version 2\.0 january 2004",
+    "mpl 1.1": r"mozilla public license version 1\.1 (?:1 )?definitions",
+    "mpl 2": r"mozilla public license version 2\.0 (?:1 )?definitions",
+    "epl 2": r"eclipse public license v 2\.0 the accompanying program",
+    "artistic 1": "the artistic license preamble",
+    "artistic 2": r"the artistic license 2\.0 copyright",
+    "boost": r"boost software license version 1\.0 august 17th 2003",
+    "cc0": r"cc0 1\.0 universal",
+    "by": r"attribution 4\.0 international",
+    "by sa": r"attribution sharealike 4\.0 international",
+    "by nc": r"attribution noncommercial 4\.0 international",
+    "by nd": r"attribution noderivatives 4\.0 international",
+    "by nc sa": r"attribution noncommercial sharealike 4\.0 international",
+    "by nc nd": r"attribution noncommercial noderivatives 4\.0 international",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib": "altered source versions must be plainly marked as such",
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated",
+    "any purpose": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is "
+                   "hereby granted",
+    "keep notice": "provided that the above copyright notice and this permission notice appear in all copies",
+    "binary form": "redistributions in binary form must reproduce the above copyright notice",
+    "no endorsement": "endorse or promote products derived from this software without",
+    "advertising": "all advertising materials mentioning features or use of this software must display",
+}
+# SPDX identifiers with the clauses that their texts hold.
+TEXTS = {
+    "GPL-1.0": ["gpl 1"], "GPL-2.0": ["gpl 2"], "GPL-3.0": ["gpl 3"], "LGPL-2.0": ["lgpl 2"], "LGPL-2.1": ["lgpl 2.1"],
+    "LGPL-3.0": ["lgpl 3"], "AGPL-3.0": ["agpl 3"], "GFDL-1.2": ["gfdl 1.2"], "GFDL-1.3": ["gfdl 1.3"],
+    "Apache-2.0": ["apache 2"], "MPL-1.1": ["mpl 1.1"], "MPL-2.0": ["mpl 2"], "EPL-2.0": ["epl 2"],
+    "Artistic-1.0-Perl": ["artistic 1"], "Artistic-2.0": ["artistic 2"], "BSL-1.0": ["boost"], "CC0-1.0": ["cc0"],
+    "CC-BY-4.0": ["by"], "CC-BY-SA-4.0": ["by sa"], "CC-BY-NC-4.0": ["by nc"], "CC-BY-ND-4.0": ["by nd"],
+    "CC-BY-NC-SA-4.0": ["by nc sa"], "CC-BY-NC-ND-4.0": ["by nc nd"], "Unlicense": ["unlicense"], "Zlib": ["zlib"],
+    "MIT": ["mit"], "0BSD": ["any purpose"], "ISC": ["any purpose", "keep notice"], "BSD-2-Clause": ["binary form"],
+    "BSD-3-Clause": ["binary form", "no endorsement"], "BSD-4-Clause": ["binary form", "no endorsement", "advertising"],
+}
+
+
+def by_clauses(text: Column) -> Column:
+    """``(similarity, license)`` of the licence whose clauses are closest to those in ``text``, by cosine; null if none is."""
+    words = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " ")
+    held = F.transform(F.array(words), lambda w: F.array_compact(F.array(
+        *[F.when(w.rlike(pattern), F.lit(name)) for name, pattern in CLAUSES.items()])))
+    kinds = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, clauses)).alias("clauses"))
+                      for name, clauses in TEXTS.items()])
+    scored = F.transform(held, lambda found: F.transform(kinds, lambda kind: F.struct(
+        F.round(F.size(F.array_intersect(found, kind["clauses"]))
+                / F.sqrt(F.greatest(F.size(found), F.lit(1)) * F.size(kind["clauses"])), 9).alias("similarity"),
+        kind["license"].alias("license"))))[0]
+    return F.array_max(F.filter(scored, lambda s: s["similarity"] >= SIMILARITY))
 
 
 def term_counts(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -72,21 +137,28 @@ def compare(notices: DataFrame) -> DataFrame:
 
 
 def declared(files: DataFrame) -> DataFrame:
-    """``(path, license, similarity)`` of the files whose own notice is close to a template.
+    """``(path, license, similarity)`` of the files with a licence text or a notice close to a template.
 
-    Each line of a notice is compared, and so are all its lines together.  Equal
-    notices are compared once, however many files carry them.
+    Each line of a notice is compared, and so are all its lines together; of a licence
+    file, the whole text counts before any line.  Equal notices are compared once,
+    however many files carry them.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE_LINE))
-    found = files.where(F.col("text").rlike(NOTICE_LINE)).select(
-        "path", F.when(file_name().rlike(LICENCE_FILE), F.split("text", "\n")).otherwise(lines).alias("lines"))
-    notices = found.select("path", F.explode(F.array_union(
-        F.filter("lines", lambda line: line.rlike(NOTICE_LINE)), F.array(F.array_join("lines", " ")))).alias("notice"))
+    lines = F.split("text", "\n")
+    spoken = F.filter(lines, lambda line: line.rlike(NOTICE_LINE))
+    whole = file_name().rlike(LICENCE_FILE)
+    found = files.where(F.col("text").rlike(NOTICE_LINE)).select("path", "text", by_clauses(F.col("text")).alias("known"))
+    notices = found.select("path", "known", F.explode(F.when(F.col("known").isNull(), F.concat(
+        F.transform(spoken, lambda line: F.struct(F.lit(False).alias("first"), line.alias("notice"))),
+        F.array(F.struct(whole.alias("first"), F.array_join(F.when(whole, lines).otherwise(spoken), " ").alias("notice")))))
+        .otherwise(F.array(F.struct(F.lit(True).alias("first"), F.lit("").alias("notice"))))).alias("line"))
     scratch = Scratch(files.sparkSession, "licence-scan")
-    notices = stored(notices.withColumn("part", F.sha2("notice", 256)), scratch.path("notices"))
-    parts = stored(notices.groupBy("part").agg(F.min("notice").alias("notice")), scratch.path("parts"))
-    best = (notices.join(compare(parts), "part").groupBy("path")
-            .agg(F.max(F.struct("similarity", "license")).alias("best")))
+    notices = stored(notices.select("path", "known", "line.*", F.sha2("line.notice", 256).alias("part")), scratch.path("notices"))
+    open_ = notices.where("known is null")
+    parts = stored(open_.groupBy("part").agg(F.min("notice").alias("notice")), scratch.path("parts"))
+    best = (open_.join(compare(parts), "part").select("path", F.struct("first", "similarity", "license").alias("one"))
+            .unionByName(notices.where("known is not null").select(
+                "path", F.struct("first", "known.similarity", "known.license").alias("one")))
+            .groupBy("path").agg(F.max("one").alias("best")))
     return stored(best.select("path", "best.license", "best.similarity"), scratch.path("declared"))
 
 

@@ -67,3 +67,27 @@ def test_licences(spark):
         "a/LICENSE": ("Apache-2.0", None), "a/b/c.txt": ("Apache-2.0", "a"), "a/b/d.txt": ("MIT", None),
         "a/e/COPYING.md": ("CC-BY-NC-4.0", None), "a/e/f/g/h.txt": ("CC-BY-NC-4.0", "a/e"), "x.txt": (None, None),
         "ab/i.txt": (None, None), None: (None, None)}
+
+
+def test_whole_licence_texts(spark):
+    """Texts of licences, shortened; several mention another licence in a line of their own."""
+    bsd = ("Copyright (c) 2020, A. Nobody\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above "
+           "copyright\n   notice.\n2. Redistributions in binary form must reproduce the above copyright\n   notice.\n")
+    texts = {
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n" + "The licenses for most software\n" * 50
+                   + "use the GNU Lesser General Public License instead of this License.",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n" + "The licenses for most software\n" * 50
+                   + "under version 3 of the GNU Affero General Public License into a single",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\nGNU Lesser General Public License, version 3",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n" + "Copyright and Related Rights\n" * 30,
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "3. Neither the name of A. Nobody may be used to endorse or promote products\n   derived from this "
+                              "software without specific prior written permission.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+               "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    }
+    files = [(f"{name}/{file}", text) for name, text in texts.items() for file, text in (("LICENSE", text), ("x.c", "int x;"))]
+    files.append(("y.c", "\n".join(" * " + line for line in bsd.split("\n"))))
+    found = {r.path: r.license for r in license_scan.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: "BSD-2-Clause" if path == "y.c" else path.split("/")[0] for path, _ in files}
