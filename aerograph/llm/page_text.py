@@ -28,11 +28,13 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head iframe noscript script select style svg template textarea title".split())
+RAW = set("iframe script style textarea title".split())       # hold no tags, so they last until their own end tag
 # A start tag in a row's second set ends an open element of its first.
 CLOSES = [({"p"}, set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                       "main nav ol p pre section table ul".split())),
           ({"li"}, {"li"}), ({"dt", "dd"}, {"dt", "dd"}), ({"td", "th"}, {"td", "th", "tr"}), ({"tr"}, {"tr"}),
           ({"option"}, {"option"})]
+BLOCK = "|".join(sorted(CLOSES[0][1] | set("body center dd dt html li tbody td th tr".split())))
 # What class names, ids and roles hint at; the first match counts.
 HINTS = {name: re.compile(rf"(?<![a-z])(?:{words})", re.I) for name, words in {
     "comments": "comment|respond|repl(?:y|ies)|disqus|discussion|reader",
@@ -48,12 +50,41 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+def matched_ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element of one tag that has an end tag ends, by the end of its start tag."""
+    open_, ends = [], {}
+    for match in re.finditer(rf"<(/?){tag}(?![\w-])[^>]*>", page, re.I):
+        if not match[1]:
+            if tag != "svg" or not match[0].endswith("/>"):
+                open_.append(match.end())
+        elif open_:
+            ends[open_.pop()] = match.end()
+    return ends
+
+
+def hidden_end(page: str, at: int, tag: str, parent: str, ends: dict[str, dict[int, int]]) -> int:
+    """Where a hidden element ends whose start tag ends at ``at``; ``ends`` keeps the ``matched_ends`` of the page.
+
+    Without an end tag, one that may hold tags ends with its parent or at the next block tag.
+    """
+    if tag in RAW or tag == "head":
+        end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+        return end.end() if end else at if tag == "head" else len(page)
+    if tag not in ends:
+        ends[tag] = matched_ends(page, tag)
+    if at in ends[tag]:
+        return ends[tag][at]
+    end = re.compile(rf"</?(?:{BLOCK})(?![\w-])|</{re.escape(parent or 'body')}\s*>", re.I).search(page, at)
+    return end.start() if end else len(page)
+
+
 def page_tree(page: str) -> tuple[list[int], list[list[str]], list[str | None]]:
     """Parent, signs (its kind first) and text (None for elements) of each node, in page order."""
     parents, signs, texts = [-1], [["root"]], [None]
     stack: list[tuple[str, int]] = [("", 0)]       # open block elements and their nodes
     pieces: list[str] = []
     linked, links = 0, 0
+    ends: dict[str, dict[int, int]] = {}
     at = 0
 
     def flush() -> None:
@@ -92,8 +123,8 @@ def page_tree(page: str) -> tuple[list[int], list[list[str]], list[str | None]]:
                     break
             continue
         if tag in HIDDEN:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else at if tag == "head" else len(page)
+            if tag != "svg" or not names.endswith("/"):
+                at = hidden_end(page, at, tag, stack[-1][0], ends)
             continue
         for open_, starts in CLOSES:
             if stack[-1][0] in open_ and tag in starts:

@@ -27,6 +27,16 @@ def test_page_text_details():
         page_text.trained_model().text(broken)
 
 
+def test_hidden_elements_without_end_tag():
+    text = "This is the first sentence of the article, and it goes on for a while."
+    for start in ('<svg class="icon"/>', "<svg><path d='x'>", "<noscript><img src=x>", "<select><option>one", "<template>"):
+        for end in ("", "<div><svg><g><svg></svg></g></svg></div>"):
+            page = f"<body><article><div>{start}</div><p>{text}</p>{start}<p>{text}</p></article>{end}</body>"
+            assert page_text.trained_model().text(page) == f"{text}\n{text}", start
+    hidden = "<svg><svg><p>a</p></svg><p>b</p></svg><noscript><p>c</p></noscript>"
+    assert page_text.trained_model().text(f"<article>{hidden}<p>{text}</p><script>x<p>{text}</p></article>") == text
+
+
 def test_archives(spark, tmp_folder):
     long = "<p>" + "text é " * 60
     pages = [(i, f"http://e.org/{i}\r\nX: y", long + str(i)) for i in range(40)]
