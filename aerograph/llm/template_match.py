@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.llm.text_arrays import Texts, mix, slices, windows
+from aerograph.llm.text_arrays import Texts, mix, slices, sums, windows
 from aerograph.sources.tables import read_table
 
 WINDOW = 8               # template words per window
 LITERALS = 4             # windows with fewer plain words are compared only word for word
 COVERED = 0.5            # share of an item's windows that makes a document contaminated
+RUN = 13                 # words of an item in a row, word for word, that do so as well
 FILTER_BITS = 24         # the bitmap has 2 ** FILTER_BITS bits
 # Units of measure and currency that follow a number.
 UNITS = """% percent mm cm m km mg g kg t ml l s h min sec seconds minutes hours days weeks months years
@@ -82,14 +83,17 @@ def templates(texts: Texts) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarr
 
 
 def window_table(rows: DataFrame, key: str, text: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``(id, at, n, window, words)``: windows of each text that the bitmap may hold.
+    """``(id, at, n, free, n_free, window, words)``: windows of each text that the bitmap may hold.
 
-    ``at`` is the window's position, ``n`` the number of windows of the text.
+    ``at`` is the window's position, ``n`` the number of windows of the text.  ``free`` tells
+    whether the window can match with other values, ``n_free`` how many of the text can.
     """
     def run(batches):
         for part in slices(batches, text):
             texts = Texts(part.column(text))
             words, kinds, at = templates(texts)
+            free = kinds[0][1] if kinds else np.zeros(0, bool)
+            n_free = sums(free, at)
             for keys, usable in kinds:
                 if bitmap is not None:
                     usable = usable & bitmap[keys >> np.uint64(64 - FILTER_BITS)]
@@ -103,10 +107,11 @@ def window_table(rows: DataFrame, key: str, text: str, bitmap: np.ndarray | None
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[flat].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key).take(pa.array(owner)), pa.array(place), pa.array(np.diff(at)[owner]),
-                     pa.array(keys[hit].view(np.int64)), lists], names=["id", "at", "n", "window", "words"])
+                     pa.array(free[hit]), pa.array(n_free[owner]), pa.array(keys[hit].view(np.int64)), lists],
+                    names=["id", "at", "n", "free", "n_free", "window", "words"])
 
     return rows.select(F.col(key).cast("long").alias(key), text).mapInArrow(
-        run, "id long, at long, n long, window long, words array<long>")
+        run, "id long, at long, n long, free boolean, n_free long, window long, words array<long>")
 
 
 def bitmap_of(spark: SparkSession, benchmark: DataFrame) -> np.ndarray:
@@ -146,24 +151,39 @@ def consistent(found: Column) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, covered)``: documents that hold a benchmark item, perhaps with other values.
 
-    ``covered`` is the share of the item's windows found in the document, at least
-    ``COVERED``.  Null and empty texts hold and are held by nothing.  An item of fewer
+    A document holds an item if it has ``COVERED`` of its windows, or of those that can
+    match with other values, or ``RUN`` of its words in a row.  ``covered`` is the larger
+    share.  Null and empty texts hold and are held by nothing.  An item of fewer
     than ``WINDOW`` words is found only as a whole document.  Repeated rows count once.
     """
     spark = docs.sparkSession
     items = window_table(benchmark, "item_id", "text")
     found = window_table(docs, "doc_id", "text", bitmap_of(spark, items))
     items = items.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"), "n",
+                         "free", "n_free",
                          F.col("words").alias("theirs"))
     matches = (found.select("window", F.col("id").alias("doc_id"), "at", "words").join(items, "window")
-               .groupBy("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.collect_set(F.struct("item_at", F.arrays_zip("theirs", "words").alias("slots"))).alias("found"))
-             .withColumn("places", consistent(F.col("found"))["item_at"])
-             .withColumn("equal", F.filter("found", lambda w: F.forall(w["slots"], lambda s: s["theirs"] == s["words"]))["item_at"])
-             .withColumn("places", F.when(F.size("equal") > F.size("places"), F.col("equal")).otherwise(F.col("places"))))
-    covered = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("n")
-    return (matches.groupBy("doc_id", "item_id", "n").agg(covered.alias("covered"))
-            .where(F.col("covered") >= COVERED).select("doc_id", "item_id", "covered"))
+               .groupBy("doc_id", "item_id", "n", "n_free", (F.col("at") - F.col("item_at")).alias("shift"))
+               .agg(F.collect_set(F.struct("item_at", "free", F.arrays_zip("theirs", "words").alias("slots"))).alias("found"))
+               .withColumn("equal", F.filter("found", lambda w: F.forall(w["slots"], lambda s: s["theirs"] == s["words"])))
+               .withColumn("places", consistent(F.col("found")))
+               .withColumn("places", F.when(F.size("equal") > F.size("places"), F.col("equal")).otherwise(F.col("places")))
+               .select("doc_id", "item_id", "n", "n_free", F.transform("places", lambda w: w.dropFields("slots")).alias("places"),
+                       in_a_row(F.col("equal")["item_at"]).alias("run")))
+    places = F.array_distinct(F.flatten(F.collect_set("places")))
+    covered = F.greatest(F.size("places") / F.col("n"),
+                         F.size(F.filter("places", lambda w: w["free"])) / F.greatest("n_free", F.lit(1)))
+    return (matches.groupBy("doc_id", "item_id", "n", "n_free").agg(places.alias("places"), F.max("run").alias("run"))
+            .withColumn("covered", covered).where((F.col("covered") >= COVERED) | F.col("run"))
+            .select("doc_id", "item_id", "covered"))
+
+
+def in_a_row(places: Column) -> Column:
+    """Whether windows at ``places`` cover ``RUN`` words without a gap."""
+    more = RUN - WINDOW
+    places = F.array_sort(places)
+    ends = F.zip_with(places, F.slice(places, more + 1, F.greatest(F.size(places), F.lit(1))), lambda a, b: b - a == more)
+    return F.exists(ends, lambda x: F.coalesce(x, F.lit(False)))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,17 @@ def test_coinciding_and_conflicting_values(spark):
     assert found == {(0, 1): 13, (1, 2): 10, (2, 1): 12}
 
 
+def test_parts_of_items_and_dense_values(spark):
+    """Thirteen words of a long item in a row are enough, and windows full of values do not count against it."""
+    long = [f"{w}x" for w in prose(59).replace(".", "").split()]
+    dense = "Add up all of the numbers in this list and halve it: {0} {1} {0} {1} {0} {1} {0} {1} {0} {1} {0} {1} {0} {1} {0} {1}"
+    items = spark.createDataFrame([(1, " ".join(long)), (2, dense.format(17, 4))], "item_id long, text string")
+    texts = [" ".join(long[20:33]), " ".join(long[20:32]), dense.format(23, 6)]
+    docs = spark.createDataFrame([(i, prose(30) + " " + t + " " + prose(30)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in template_match.contaminated(docs, items).collect()} == {(0, 1), (2, 2)}
+
+
 def test_quality_learns_and_handles_missing_labels(spark, docs):
     rows = [(i, prose(80) if i % 2 else "BUY!! " * 80) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
