@@ -77,6 +77,16 @@ def test_family_of_copies_without_its_source(spark):
     assert classes[20] == classes[21]
 
 
+def test_pair_within_a_longer_family(spark):
+    """Two equal beginnings of a text are linked although longer copies of it lead all their buckets."""
+    words = BASE.split(" ")
+    rows = [(i, " ".join([f"new{i}", *words[1:]])) for i in range(200)]
+    rows += [(1000, " ".join(words[:228])), (1001, " ".join([*words[:227], "other"]))]
+    classes = {r.doc_id: r.class_id for r in order_minhash.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert classes[1000] == classes[1001] == 1000 and {classes[i] for i in range(200)} == {0}
+
+
 def test_alignment_against_dynamic_programming():
     for _ in range(200):
         a = np.array([rng.randrange(40) for _ in range(rng.randint(1, 40))], np.uint64)
