@@ -82,11 +82,21 @@ def templates(texts: Texts) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarr
                    (windows(words, texts.word_at, WINDOW)[0], np.ones(len(keys), bool))], at
 
 
-def window_table(rows: DataFrame, key: str, text: str, bitmap: np.ndarray | None = None) -> DataFrame:
+def short_windows(words: np.ndarray, word_at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and keys of all windows of ``size`` words, each keyed like a text of its own."""
+    text_end = np.repeat(word_at[1:], np.diff(word_at))
+    first = np.flatnonzero(np.arange(len(words)) + size <= text_end)
+    flat = words[(first[:, None] + np.arange(size)).ravel()]
+    return first, windows(flat, np.arange(len(first) + 1) * size, WINDOW)[0]
+
+
+def window_table(rows: DataFrame, key: str, text: str, bitmap: np.ndarray | None = None,
+                 short: tuple[int, ...] = ()) -> DataFrame:
     """``(id, at, n, free, n_free, window, words)``: windows of each text that the bitmap may hold.
 
     ``at`` is the window's position, ``n`` the number of windows of the text.  ``free`` tells
     whether the window can match with other values, ``n_free`` how many of the text can.
+    Windows of the ``short`` sizes are added, once for each text that has them.
     """
     def run(batches):
         for part in slices(batches, text):
@@ -101,14 +111,25 @@ def window_table(rows: DataFrame, key: str, text: str, bitmap: np.ndarray | None
                 owner = np.searchsorted(at, hit, side="right") - 1
                 place = hit - at[owner]
                 first = texts.word_at[owner] + place
-                size = np.minimum(WINDOW, texts.word_at[owner + 1] - first)
-                ends = np.concatenate([[0], np.cumsum(size)])
-                flat = np.repeat(first - ends[:-1], size) + np.arange(ends[-1])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[flat].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(key).take(pa.array(owner)), pa.array(place), pa.array(np.diff(at)[owner]),
-                     pa.array(free[hit]), pa.array(n_free[owner]), pa.array(keys[hit].view(np.int64)), lists],
-                    names=["id", "at", "n", "free", "n_free", "window", "words"])
+                yield table(part.column(key), words, owner, place, first, np.minimum(WINDOW, texts.word_at[owner + 1] - first),
+                            keys[hit], np.diff(at)[owner], free[hit], n_free[owner])
+            for size in short:
+                first, keys = short_windows(words, texts.word_at, size)
+                hit = np.flatnonzero(bitmap[keys >> np.uint64(64 - FILTER_BITS)])
+                owner = np.searchsorted(texts.word_at, first[hit], side="right") - 1
+                once = np.unique(keys[hit] ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+                first, keys, owner = first[hit][once], keys[hit][once], owner[once]
+                none = np.zeros(len(once), np.int64)
+                yield table(part.column(key), words, owner, first - texts.word_at[owner], first, none + size, keys,
+                            none, none.astype(bool), none)
+
+    def table(ids, words, owner, place, first, size, keys, n, free, n_free) -> pa.RecordBatch:
+        ends = np.concatenate([[0], np.cumsum(size)])
+        flat = np.repeat(first - ends[:-1], size) + np.arange(ends[-1])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[flat].view(np.int64)))
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(owner)), pa.array(place), pa.array(n), pa.array(free), pa.array(n_free),
+             pa.array(keys.view(np.int64)), lists], names=["id", "at", "n", "free", "n_free", "window", "words"])
 
     return rows.select(F.col(key).cast("long").alias(key), text).mapInArrow(
         run, "id long, at long, n long, free boolean, n_free long, window long, words array<long>")
@@ -154,11 +175,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A document holds an item if it has ``COVERED`` of its windows, or of those that can
     match with other values, or ``RUN`` of its words in a row.  ``covered`` is the larger
     share.  Null and empty texts hold and are held by nothing.  An item of fewer
-    than ``WINDOW`` words is found only as a whole document.  Repeated rows count once.
+    than ``WINDOW`` words is found word for word.  Repeated rows count once.
     """
     spark = docs.sparkSession
     items = window_table(benchmark, "item_id", "text")
-    found = window_table(docs, "doc_id", "text", bitmap_of(spark, items))
+    short = items.select(F.size("words").alias("size")).where(F.col("size") < WINDOW).distinct().collect()
+    found = window_table(docs, "doc_id", "text", bitmap_of(spark, items), tuple(r.size for r in short))
     items = items.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"), "n",
                          "free", "n_free",
                          F.col("words").alias("theirs"))

@@ -133,6 +133,16 @@ def test_parts_of_items_and_dense_values(spark):
     assert {(r.doc_id, r.item_id) for r in template_match.contaminated(docs, items).collect()} == {(0, 1), (2, 2)}
 
 
+def test_short_items_inside_documents(spark):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "xyzzy"), (3, "Name the largest moon of Saturn now")],
+                                  "item_id long, text string")
+    texts = ["a b c who wrote Faust? d e f g h", "who wrote a Faust", prose(40) + " xyzzy, xyzzy", "Who wrote Faust?",
+             prose(9) + " name the largest moon of Saturn now", prose(9) + " name the largest moon of Saturn"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = template_match.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in found) == [(0, 1, 1), (2, 2, 1), (3, 1, 1), (4, 3, 1)]
+
+
 def test_quality_learns_and_handles_missing_labels(spark, docs):
     rows = [(i, prose(80) if i % 2 else "BUY!! " * 80) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
