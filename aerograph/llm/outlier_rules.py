@@ -38,11 +38,13 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 STATS = [T.StructField(n, T.LongType()) for n in
          ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")]
 # Transformed statistics, each with the least spread it is taken to have in any group.
+# Repeated lines alone can pass the cutoff.  Repeated words pass it only with them: one
+# repeated line among four already makes half of the words repeated.
 VECTOR = {
     "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_dup_lines / n_lines)": 0.25,
+    "n_dup_lines / n_lines": 0.15,
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 DIM = len(VECTOR)

@@ -60,6 +60,15 @@ def test_statistics_and_outliers(spark, docs, tmp_folder):
     assert kept == {0, 1, 2, *range(7, 70)}            # neither the symbols nor the repeated line
 
 
+def test_repeated_lines_alone_can_reject(spark, tmp_folder):
+    texts = [prose(120) for _ in range(300)] + [prose(60).replace("\n", " ") + "\nsame old" * 20, "\n".join(
+        [a := prose(20).replace("\n", " "), a, *(prose(20).replace("\n", " ") for _ in range(2))])]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"
+                          ).write.parquet(f"{tmp_folder}/documents.parquet")
+    found = outlier_rules.document_verdicts(spark, tmp_folder).collect()
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == {300}
+
+
 def test_near_duplicates(docs):
     classes = {r.doc_id: r.class_id for r in order_minhash.near_duplicate_classes(docs).collect()}
     assert {i: c for i, c in classes.items() if i != c} == {1: 0, 2: 0, 4: 3, 5: 3}
