@@ -9,8 +9,9 @@ that also starts in a document with a smaller id.
    window found in several documents belongs to the first of them, and windows that
    follow each other there form one passage.
 2. Passages are dealt to shards.  Each shard becomes an Aho-Corasick automaton over word
-   numbers, with the passages cut into phrases.  Any window within a passage holds a whole
-   phrase.
+   numbers.  Its patterns are phrases: the words that up to ``PHRASE + 1`` neighbouring
+   windows of a passage have in common.  Where a copy of a text changes a word, all windows
+   of its own passage hold that word, and so do the phrases: other copies do not meet them.
 3. Documents stream through the shards that hold passages of theirs.  A phrase found is
    extended word by word along the passage, so hashes never decide what is removed.
 """
@@ -28,7 +29,7 @@ from aerograph.session import Scratch
 from aerograph.sources.tables import read_table
 
 WINDOW = 50                  # words of the shortest passage that counts as repeated
-PHRASE = WINDOW // 2         # words of an anchor, and of a pattern of an automaton
+PHRASE = WINDOW // 2         # words of an anchor, and of the shortest pattern of an automaton
 SHARD_WINDOWS = 300_000      # windows whose passages share an automaton
 SHARD_DOCUMENTS = 5_000      # documents that pass one copy of a shard's automaton
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -118,12 +119,14 @@ class Phrases:
 
     def add(self, owner: int, words: list[bytes]) -> None:
         passage = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-        for at in range(0, len(passage) - PHRASE + 1, PHRASE):
-            phrase = tuple(passage[at:at + PHRASE])
+        windows, step = len(passage) - WINDOW + 1, WINDOW - PHRASE + 1
+        for first in range(0, windows, step):
+            stop = first + WINDOW
+            phrase = tuple(passage[min(first + step, windows) - 1:stop])
             places = self.automaton.get(phrase, None)
             if places is None:
                 self.automaton.add_word(phrase, places := [])
-            places.append((len(self.passages), at))
+            places.append((len(self.passages), stop))
         self.passages.append((owner, np.array(passage, np.uint32)))
 
     def repeated(self, doc_id: int, words: list[bytes]) -> list[int]:
@@ -131,21 +134,23 @@ class Phrases:
         if self.automaton.kind != ahocorasick.AHOCORASICK:
             self.automaton.make_automaton()
         text = tuple([self.numbers.get(w, 0) for w in words])
-        numbers, seen, spans = np.array(text, np.uint32), set(), []
+        numbers, seen, gone = np.array(text, np.uint32), set(), bytearray(len(text))
         for end, places in self.automaton.iter(text):
-            for k, at in places:
+            for k, stop in places:
                 owner, passage = self.passages[k]
-                shift = end - PHRASE + 1 - at
-                if owner >= doc_id or (k, shift) in seen:
+                shift = end + 1 - stop
+                a, b = max(shift, 0), min(shift + len(passage), len(text))
+                # A passage can add nothing where all words are gone already.
+                if owner >= doc_id or gone.find(0, a, b) < 0 or (k, shift) in seen:
                     continue
                 # All words that the two have in common at this distance, not only those around the phrase.
                 seen.add((k, shift))
-                a, b = max(shift, 0), min(shift + len(passage), len(numbers))
                 differ = np.flatnonzero(numbers[a:b] != passage[a - shift:b - shift])
                 edges = np.concatenate([[-1], differ, [b - a]])
                 for i in np.flatnonzero(np.diff(edges) > WINDOW):
-                    spans += [int(a + edges[i] + 1), int(a + edges[i + 1])]
-        return spans
+                    one, two = a + int(edges[i]) + 1, a + int(edges[i + 1])
+                    gone[one:two] = b"\1" * (two - one)
+        return np.flatnonzero(np.diff(np.frombuffer(b"\0" + gone + b"\0", np.int8))).tolist()
 
 
 def _locate(batches):
