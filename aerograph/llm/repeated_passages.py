@@ -220,7 +220,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     recurring = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                  .where("first < last").select("anchor"))
     shared = anchors.join(recurring, "anchor").groupBy(*row).agg(F.collect_set("anchor").alias("shared"))
-    suspects = keep(docs.join(shared, row), "suspects")
+    # The two joins that move all texts have the same plan at every size.
+    suspects = keep(docs.join(shared.hint("merge"), row), "suspects")
 
     windows = keep(suspects.mapInArrow(_windows, "window long, doc_id long, mark long, at int"), "windows")
     owned = keep(windows.groupBy("window").agg(F.min(F.struct("doc_id", "mark", "at")).alias("first"),
@@ -246,7 +247,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = found.groupBy(*row).agg(F.flatten(F.collect_set("spans")).alias("spans"), F.lit(False).alias("whole"))
     gone = keep(spans.unionByName(copies.select(*row, F.lit(None).cast("array<int>").alias("spans"),
                                                 F.lit(True).alias("whole"))), "gone")
-    return docs.join(gone, row, "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
+    return docs.join(gone.hint("merge"), row, "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_remainders(spark: SparkSession, folder: str) -> DataFrame:
