@@ -8,6 +8,8 @@ the returned DataFrame reads what was written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,70 @@ def flight_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_flight_history(table, tables.flight_lines(spark, folder))
 
 
+def flight_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of the history merge, written as a table: one row per flight key of the landed lines."""
+    lines = feed.accepted_lines(tables.flight_lines(spark, folder))
+    changes = m.flight_changes(tables.flights(spark, folder), m.newest_per_key(lines, with_line_id=True))
+    changes.write.parquet(path := Scratch(spark, "flight-changes").path("changes"))
+    return spark.read.parquet(path)
+
+
+def update_route_summary(history: SnapshotTable, summary: SnapshotTable, before: list[str] | None) -> None:
+    """Bring the stored ``g.route_summary`` from the history's earlier data folders ``before`` to its present ones.
+
+    Only folders that a merge replaced or added are read: rows of the former are
+    subtracted, those of the latter added.  The summary names the history version that it
+    counts.  If that is not ``before``, because a run stopped between the two tables or the
+    summary is new, everything is counted afresh.
+    """
+    spark = history.spark
+
+    def version(folders: list[str]) -> str:
+        return hashlib.sha256("\n".join(sorted(folders)).encode()).hexdigest()
+
+    def counted(folders: list[str], sign: int) -> DataFrame:
+        rows = spark.read.schema(tables.FLIGHTS_SCHEMA).option("recursiveFileLookup", "true")
+        rows = rows.parquet(*folders) if folders else spark.createDataFrame([], tables.FLIGHTS_SCHEMA)
+        return g.route_summary(rows).withColumn("flights", sign * F.col("flights"))
+
+    now, stored = history.folders() or [], summary.read()
+    known = None if stored is None else stored.select("version").first()
+    if before is not None and known is not None and known[0] == version(before):
+        parts = [stored.drop("version"), counted(sorted(set(before) - set(now)), -1), counted(sorted(set(now) - set(before)), 1)]
+    else:
+        parts = [counted(now, 1)]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    rows = rows.groupBy("org_id", "origin", "dest_id", "dist").agg(F.sum("flights").alias("flights")).where("flights > 0")
+    summary.commit(rows.withColumn("version", F.lit(version(now))))
+
+
+def merge_with_summary(history: SnapshotTable, summary: SnapshotTable, lines: DataFrame) -> DataFrame:
+    """Merge feed lines into the history and update the stored counts per route; returns the ``route_flights``."""
+    before = history.folders()
+    upsert_flight_history(history, lines)
+    update_route_summary(history, summary, before)
+    return route_flights(summary.read())
+
+
+def route_flights(summary: DataFrame) -> DataFrame:
+    """``org_id, dest_id, dist, origin_code, flights`` from a ``g.route_summary``."""
+    return summary.groupBy("org_id", "dest_id", "dist").agg(
+        F.min("origin").alias("origin_code"), F.sum("flights").alias("flights")).select(
+        "org_id", "dest_id", "dist", "origin_code", "flights")
+
+
+def route_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per route of the merged history, kept as a stored table that each merge updates."""
+    scratch = Scratch(spark, "route-summary")
+    history = SnapshotTable(spark, scratch.path("history"), partition_col="fl_date")
+    summary = SnapshotTable(spark, scratch.path("summary"))
+    history.commit(tables.flights(spark, folder).select(*tables.FLIGHT_COLUMNS))
+    update_route_summary(history, summary, None)
+    return merge_with_summary(history, summary, tables.flight_lines(spark, folder))
+
+
 def airport_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add airports seen on flights but missing from the master, as one atomic commit."""
     table = SnapshotTable(spark, Scratch(spark, "airport-master").path("table"))
@@ -278,12 +344,50 @@ def landmark_distance_report(spark: SparkSession, folder: str, set_name: str = "
                              start: int | None = None) -> DataFrame:
     """Distance from one airport (the largest vertex id) to each landmark, from the CSV lines."""
     summary = feed_route_summary(tables.flight_lines(spark, folder), "landmark-report")
-    edges = g.graph_edges(summary)
+    return landmark_distances_from(g.graph_edges(summary), tables.landmark_airports(spark, folder), set_name, start)
+
+
+def landmark_distances_from(edges: DataFrame, landmarks: DataFrame, set_name: str, start: int | None) -> DataFrame:
+    """Distance from ``start``, by default the largest vertex id, to each landmark of a set that it reaches."""
     start = largest_vertex(edges) if start is None else start
     roots = (g.vertex_ids(edges).where(F.col("id") == F.lit(start).cast("bigint"))
              .select(F.col("id").alias("root")))
     state = p.relax(edges, roots, mode=p.DISTANCE, label="landmark-report").state
-    marks = landmark_set(tables.landmark_airports(spark, folder), set_name)
+    marks = landmark_set(landmarks, set_name)
     return (state.join(marks, state["id"] == marks["airport_id"], "left_semi")
             .select(F.col("root").alias("start_id"), F.col("id").alias("landmark"),
                     F.col("d").cast("double").alias("distance")))
+
+
+def flight_file_reports(spark: SparkSession, folder: str, landmarks: str, set_name: str = "core",
+                        origin: int | None = None, destination: int | None = None, start: int | None = None,
+                        reports: str | None = None) -> DataFrame:
+    """All three reports from headerless flight CSV files of any name, as one row.
+
+    ``folder`` is a CSV file or a folder of them, ``landmarks`` the folder that holds the
+    ``landmark_airports`` table.  Airports default as in the single reports.  Each report is
+    also written in full below the folder ``reports``: ``statistics``, ``itinerary`` and ``landmarks``.
+    """
+    scratch = Scratch(spark, "file-reports")
+    reports = reports or scratch.path("reports")
+    feed.read_flight_csv(spark, folder).write.parquet(path := scratch.path("flights"))
+    rows = spark.read.parquet(path)
+    filled = g.stored_route_summary(h.fill_defaults(rows), "file-statistics")
+    plain = g.stored_route_summary(h.fill_numbers(rows), "file-itinerary")
+    edges = g.graph_edges(filled)
+    origin = busiest_origin(plain) if origin is None else origin
+    destination = largest_vertex(edges) if destination is None else destination
+
+    def written(report: DataFrame, name: str) -> DataFrame:
+        report.write.parquet(f"{reports}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{reports}/{name}")
+
+    statistics = written(network_statistics(filled), "statistics")
+    itinerary = written(shortest_itinerary(plain, origin, destination), "itinerary")
+    distances = written(landmark_distances_from(edges, tables.landmark_airports(spark, landmarks), set_name, start), "landmarks")
+    # One row each, so a constant key puts them side by side.
+    way = itinerary.where("path is not null").select(F.lit(1).alias("key"), "distance", "hops", "path", "codes")
+    marks = distances.agg(F.map_from_entries(F.collect_list(F.struct("landmark", "distance"))).alias("landmark_distances"))
+    return (statistics.withColumn("key", F.lit(1)).join(way, "key", "left").join(marks.withColumn("key", F.lit(1)), "key")
+            .select("flights", "airports", "routes", "top_in_codes", "top_out_codes", "distance", "hops", "path", "codes",
+                    "landmark_distances"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.operators import history as h
+from aerograph.operators.timetable import late_aircraft
 from aerograph.sources import tables
 
 _FEED_TEXT = ["dofm", "dofw", "carrier", "tailnum", "origin", "dest"]
@@ -146,3 +147,21 @@ def route_late_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 ROUTE_LATE_SHARE_BY_MONTH_SQL = """SELECT org_id, dest_id, date_trunc('month', fl_date)::DATE AS month_start, COUNT(*) AS arrived,
        (COUNT(*) FILTER (WHERE arrdelay > 15))::DOUBLE / COUNT(*) AS late_share
 FROM flights WHERE arrdelay IS NOT NULL GROUP BY ALL"""
+
+
+def late_aircraft_knock_on(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, how often flights leave late after their aircraft came in late, and after it came in on time."""
+    return late_aircraft(tables.flights(spark, folder))
+
+
+LATE_AIRCRAFT_KNOCK_ON_SQL = """WITH l AS (SELECT *, ROW_NUMBER() OVER () AS n FROM flights),
+fed AS (SELECT l.n, l.org_id, l.depdelaymins,
+               FIRST(f.arrdelay ORDER BY f.crsdeptime DESC, f.arrdelay DESC NULLS LAST) AS late_in
+        FROM l JOIN flights f ON f.tailnum = l.tailnum AND f.fl_date = l.fl_date AND f.dest_id = l.org_id
+                             AND f.crsdeptime < l.crsdeptime
+        GROUP BY l.n, l.org_id, l.depdelaymins)
+SELECT org_id, COUNT(*) AS fed, COUNT(*) FILTER (late_in > 15) AS late_in,
+       COUNT(*) FILTER (late_in > 15 AND depdelaymins > 15) AS late_in_late_out,
+       COUNT(*) FILTER (late_in <= 15) AS on_time_in,
+       COUNT(*) FILTER (late_in <= 15 AND depdelaymins > 15) AS on_time_in_late_out
+FROM fed GROUP BY org_id"""

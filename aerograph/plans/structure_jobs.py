@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.operators import components as comp
+from aerograph.operators import degrees as deg
 from aerograph.operators import graph as g
+from aerograph.operators.cuts import critical_vertices
 from aerograph.operators.pagerank import pagerank
+from aerograph.operators.ranking import top_k
 from aerograph.sources import tables
 
 
@@ -49,3 +52,16 @@ SELECT id, component, COUNT(*) OVER (PARTITION BY component) AS size FROM c"""
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of airports over the route edges, damping 0.85."""
     return pagerank(g.graph_edges(tables.flights(spark, folder)))
+
+
+def hub_pagerank_top(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most important airports by PageRank, with their codes and degrees; ties go to the smaller id."""
+    graph = g.RouteGraph.from_flights(tables.flights(spark, folder))
+    best = top_k(pagerank(graph.edges), [F.desc("pagerank"), F.asc("id")], k)
+    best = g.attach_codes(best, graph.vertices, "id", "code").join(deg.degree_table(graph.edges), "id")
+    return best.select("rank", "id", "code", "in_degree", "out_degree", "pagerank")
+
+
+def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports whose closure would cut others off: groups left, and airports outside the largest."""
+    return critical_vertices(_pairs(spark, folder))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from aerograph.functions.expressions import fare_from_units, fare_units
 from aerograph.operators import graph as g
 from aerograph.operators import paths as p
+from aerograph.operators.timetable import next_flights, timetable
 from aerograph.plans.graph_jobs import EDGES_CTE
 from aerograph.plans.path_jobs import search_sql
-from aerograph.sources import tables
+from aerograph.session import Scratch
+from aerograph.sources import feed, tables
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -121,3 +123,10 @@ est AS (
   GROUP BY r.request_id)
 SELECT r.request_id, est.b.e::DOUBLE AS estimate, est.b.via AS via
 FROM trip_requests r LEFT JOIN est USING (request_id)"""
+
+
+def trip_request_next_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled flights, direct or with one connection, that take each request to its destination first."""
+    legs = timetable(feed.accepted_lines(tables.flight_lines(spark, folder)), tables.airports(spark, folder)).distinct()
+    legs.write.parquet(path := Scratch(spark, "next-flights").path("legs"))
+    return next_flights(tables.trip_requests(spark, folder), spark.read.parquet(path))

@@ -47,6 +47,7 @@ CASES = [
     (hj.airport_code_conflicts, hj.AIRPORT_CODE_CONFLICTS_SQL),
     (hj.route_distance_check, hj.ROUTE_DISTANCE_CHECK_SQL),
     (hj.airport_hourly_departures, hj.AIRPORT_HOURLY_DEPARTURES_SQL),
+    (hj.late_aircraft_knock_on, hj.LATE_AIRCRAFT_KNOCK_ON_SQL),
     (hj.route_late_share_by_month, hj.ROUTE_LATE_SHARE_BY_MONTH_SQL),
 ]
 
