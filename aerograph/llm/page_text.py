@@ -35,7 +35,7 @@ CLOSES = [({"p"}, set("address article aside blockquote div dl fieldset figure f
           ({"li"}, {"li"}), ({"dt", "dd"}, {"dt", "dd"}), ({"td", "th"}, {"td", "th", "tr"}), ({"tr"}, {"tr"}),
           ({"option"}, {"option"})]
 BLOCK = "|".join(sorted(CLOSES[0][1] | set("body center dd dt html li tbody td th tr".split())))
-# What class names, ids and roles hint at; the first match counts.
+# What class names, ids and roles hint at; the first match counts.  See ``hint_of``.
 HINTS = {name: re.compile(rf"(?<![a-z])(?:{words})", re.I) for name, words in {
     "comments": "comment|respond|repl(?:y|ies)|disqus|discussion|reader",
     "advert": "ads?(?![a-z])|advert|sponsor|promo|banner|outbrain",
@@ -44,8 +44,10 @@ HINTS = {name: re.compile(rf"(?<![a-z])(?:{words})", re.I) for name, words in {
     "side": "side|widget|related|recommend|popular|trending|rail|aside|share|social|tags?(?![a-z])",
     "edge": "foot|head(?:er)?(?![a-z])|masthead|copyright|legal|logo|top-?bar",
     "main": "article|content|post|entry|story|main|body|text"}.items()}
+# Names that tell what an element holds, is about or looks like, not what it is.
+ASIDES = re.compile(r"(?:has|with|without|no|is|show|hide|tag|category|topic|format|status|type)[-_].|.*[-_](?:open|closed|enabled|disabled)$", re.I)
 SMOOTH = 5.0             # added to every count of a sign, as layouts vary more than the labelled pages
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>|[^<]+|<",
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^<>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>|[^<]+|<",
                    re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -78,10 +80,25 @@ def hidden_end(page: str, at: int, tag: str, parent: str, ends: dict[str, dict[i
     return end.start() if end else len(page)
 
 
+def hint_of(tag: str, names: str) -> str:
+    """The key of ``HINTS`` that fits an element's names, or "none".
+
+    The names of the whole page's body say nothing about its parts.  An article or main
+    element that calls itself main text is taken at its word, whatever else it is called.
+    """
+    said = [name for name in " ".join("".join(x) for x in NAMES.findall(names)).split() if not ASIDES.match(name)]
+    if not said or tag in ("html", "body"):
+        return "none"
+    if tag in ("article", "main") and HINTS["main"].match(said[0]):
+        return "main"
+    return next((hint for hint, words in HINTS.items() if words.search(" ".join(said))), "none")
+
+
 def page_tree(page: str) -> tuple[list[int], list[list[str]], list[str | None]]:
     """Parent, signs (its kind first) and text (None for elements) of each node, in page order."""
     parents, signs, texts = [-1], [["root"]], [None]
     stack: list[tuple[str, int]] = [("", 0)]       # open block elements and their nodes
+    opened: Counter[str] = Counter()               # how many of each tag are open
     pieces: list[str] = []
     linked, links = 0, 0
     ends: dict[str, dict[int, int]] = {}
@@ -116,11 +133,12 @@ def page_tree(page: str) -> tuple[list[int], list[list[str]], list[str | None]]:
             continue
         flush()
         if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    links = 0
-                    break
+            if opened[tag]:
+                last = ""
+                while last != tag:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                links = 0
             continue
         if tag in HIDDEN:
             if tag != "svg" or not names.endswith("/"):
@@ -128,16 +146,13 @@ def page_tree(page: str) -> tuple[list[int], list[list[str]], list[str | None]]:
             continue
         for open_, starts in CLOSES:
             if stack[-1][0] in open_ and tag in starts:
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
         if tag in VOID:
             continue
-        hint = "none"
-        if names:
-            said = " ".join("".join(x) for x in NAMES.findall(names))
-            hint = next((k for k, words in HINTS.items() if words.search(said)), "none") if said else "none"
         parents.append(stack[-1][1])
-        signs.append([f"{tag} {hint}"])
+        signs.append([f"{tag} {hint_of(tag, names)}"])
         texts.append(None)
+        opened[tag] += 1
         stack.append((tag, len(parents) - 1))
     flush()
     return parents, signs, texts
