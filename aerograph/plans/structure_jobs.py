@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from aerograph.operators import components as comp
 from aerograph.operators import degrees as deg
 from aerograph.operators import graph as g
+from aerograph.operators.backbone import spanning_links
+from aerograph.operators.cohesion import clustering, core_levels
 from aerograph.operators.cuts import critical_vertices
 from aerograph.operators.pagerank import pagerank
 from aerograph.operators.ranking import top_k
@@ -65,3 +67,32 @@ def hub_pagerank_top(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Airports whose closure would cut others off: groups left, and airports outside the largest."""
     return critical_vertices(_pairs(spark, folder))
+
+
+def network_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest set of links that still connects all airports connected today."""
+    links = tables.flights(spark, folder).select(F.col("org_id").alias("a"), F.col("dest_id").alias("b"), "dist")
+    return spanning_links(links).select(F.col("a").alias("low_id"), F.col("b").alias("high_id"), "dist")
+
+
+def airport_core_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """How firmly each airport is tied into the network, from single links to the dense core."""
+    return core_levels(_pairs(spark, folder))
+
+
+def airport_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, how many pairs of the airports it serves are linked directly."""
+    return clustering(_pairs(spark, folder))
+
+
+AIRPORT_CLUSTERING_SQL = """WITH n AS (
+  SELECT org_id AS id, dest_id AS other FROM flights WHERE org_id != dest_id
+  UNION SELECT dest_id, org_id FROM flights WHERE org_id != dest_id),
+v AS (SELECT org_id AS id FROM flights UNION SELECT dest_id FROM flights),
+d AS (SELECT v.id, COUNT(n.other) AS neighbours FROM v LEFT JOIN n USING (id) GROUP BY v.id),
+t AS (
+  SELECT x.id, COUNT(*) AS triangles FROM n x JOIN n y ON y.id = x.id AND x.other < y.other
+  JOIN n z ON z.id = x.other AND z.other = y.other GROUP BY x.id)
+SELECT d.id, neighbours, COALESCE(triangles, 0) AS triangles,
+  CASE WHEN neighbours > 1 THEN COALESCE(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM d LEFT JOIN t USING (id)"""
