@@ -13,11 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aerograph.llm.text_arrays import Texts, numbered, original, with_columns
-from aerograph.llm.word_memo import WordMemo, units
+from aerograph.llm.word_memo import WordMemo, units, without
 from aerograph.sources.tables import read_table
 
 MARKER = "\u2581"
@@ -175,9 +176,10 @@ class PieceCodec:
             ids, counts = np.concatenate(parts), np.array([len(x) for x in parts])
         return ids, counts
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts in a row, and how many each has; none for an empty one."""
-        return _remembered.setdefault(self.name, WordMemo()).encode([units(x) if x else [] for x in texts], self.new_words)
+        some = without(texts, pc.equal(texts, ""))
+        return _remembered.setdefault(self.name, WordMemo()).encode(units(some), self.new_words)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.outputs.__getitem__, ids.tolist()))[1:].decode()
@@ -214,7 +216,7 @@ def encode_texts(rows: DataFrame, text: str, codec: PieceCodec, decode: bool = F
         fields.append(T.StructField("decoded", T.StringType()))
 
     def compute(_: Texts, column: pa.Array) -> list:
-        ids, counts = codec.encode(column.to_pylist())
+        ids, counts = codec.encode(column)
         ends = np.concatenate([[0], np.cumsum(counts)])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
         return [lists, counts, *([[codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]] if decode else [])]

@@ -21,13 +21,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerograph.llm.shared_files import listed, new_file, one_task_each, open_file
 from aerograph.llm.text_arrays import slices
-from aerograph.llm.word_memo import WordMemo, units
+from aerograph.llm.word_memo import WordMemo, without
 from aerograph.session import Scratch
 from aerograph.sources.tables import read_table
 
@@ -38,6 +39,9 @@ ESCAPE = len(COUNTS) - 1
 BLOCK = 256              # ids per block
 HEADER = "<4sIQIQ"
 MAGIC = b"S8B1"
+# White space other than single spaces and line ends between words.
+ODD_SPACE = r"\A[ \n]|[ \n]\z|[ \n][ \n]|[\t\v\f\r\x1c-\x1f\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}" \
+            r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 END_ID = 2               # closes every document
 NO_ID = -2**63           # stands for a null document id
 
@@ -103,7 +107,8 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True      # their strings in a text are ordinary text
+        # Strings of special tokens inside a text get the ids of those tokens.
+        self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.known = WordMemo()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -133,16 +138,19 @@ class ByteTokenizer:
         to = np.cumsum(counts)
         return pool[np.repeat(first - to + counts, counts) + np.arange(to[-1])], counts[::2] + counts[1::2]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts, as the library gives them, each followed by ``END_ID``; and their numbers."""
-        cut, whole = [], {}
-        for i, text in enumerate(texts):
-            # Only single spaces and line ends between words: each word can go by itself.
-            if text and len(text.split()) != text.count(" ") + text.count("\n") + 1:
-                whole[i] = text
-            cut.append(units("\n" + text)[1:] if text and i not in whole else [])
-        ids, counts = self.known.encode(cut, self._new)
-        # The first word was encoded behind a line end; its one id makes room for the end id.
+        # Only single spaces and line ends between words: each word can go by itself.
+        odd = pc.match_substring_regex(texts, ODD_SPACE)
+        for special in self.specials:
+            odd = pc.or_(odd, pc.match_substring(texts, special))
+        at = np.flatnonzero(odd.fill_null(False).to_numpy(zero_copy_only=False))
+        whole = dict(zip(at.tolist(), texts.take(pa.array(at)).to_pylist()))
+        plain = without(texts, pc.or_(odd, pc.equal(texts, "")))
+        # The first word comes behind a line end too, as it follows no space.
+        plain = pc.binary_join_element_wise("", pc.replace_substring(plain, "\n", " \n"), "\n")
+        ids, counts = self.known.encode(pc.split_pattern(plain, " "), self._new)
+        # The one id of that line end makes room for the end id.
         ends = np.cumsum(counts)
         ids = np.append(ids[1:], np.int32(END_ID))
         ids[ends[counts > 0] - 1] = END_ID
@@ -176,7 +184,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame:
         for part in slices(batches, "text"):
             if out is None:
                 path, out = new_file(folder, ".s8b")
-            ids, counts = tokenizer.encode(part.column("text").to_pylist())
+            ids, counts = tokenizer.encode(part.column("text"))
             words, offsets = pack(ids)
             out.write(struct.pack(HEADER, MAGIC, len(counts), len(ids), len(offsets), len(words)))
             for values in (part.column("doc_id").fill_null(NO_ID).to_numpy(), counts, offsets, words):

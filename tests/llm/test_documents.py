@@ -1,15 +1,18 @@
 """Text operators on small made-up documents, against brute force and round trips."""
 
+import os
 import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from aerograph.llm import order_minhash, outlier_rules, piece_codec, quality_gam, template_match, token_store
+from aerograph.llm import order_minhash, outlier_rules, piece_codec, quality_gam, template_match, token_store, word_memo
 
 rng = random.Random(5)
 WORDS = [f"{a}{b}" for a in "kor mal ten sil ver dun pra lo".split() for b in "an el is um or ta".split()]
@@ -167,7 +170,7 @@ def test_pieces_round_trip(docs):
     codec = piece_codec.load_codec(piece_codec.default_model())
     odd = ["", " ", "  a  b ", "▁x▁\n\n y", "\x00é😀漢字 the house", "a" * 300, "x \ny\n z\r\n"]
     for text in odd + [t for t in TEXTS if t]:
-        assert codec.decode(codec.encode([text])[0]) == text
+        assert codec.decode(codec.encode(pa.array([text]))[0]) == text
     words = sorted(set(BASE.split()))
     ids, counts = codec.words(words)
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [codec.word(w) for w in words]
@@ -190,6 +193,28 @@ def test_best_segmentation_by_brute_force():
         assert sum(codec.missing if i in codec.byte_ids else codec.scores[i] for i in ids) == pytest.approx(best(word.encode()))
 
 
+def test_token_ids_of_odd_texts():
+    """Odd white space, control strings and text without spaces get the library's own ids; texts made up for the test."""
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer, library = token_store.load_tokenizer(path), Tokenizer.from_file(path)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", " a", "a ", "a  b", "a\n", "\na", "a\n\nb", "a \nb", "a\n b", "a\tb", "a\r\nb", "x\x1f y",
+             "x\u00a0 y", "x\u3000y", "x\u2028 y", "don't stop, I'll go.\nWe 've 12 3.5%", "漢字仮名" * 50, "", None, "...,", "a.,b ,c", "é ñandú."]
+    column = pa.array(["skipped", *texts])[1:]        # a slice, as a task sees it
+    ids, counts = tokenizer.encode(column)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [library.encode(x or "", add_special_tokens=False).ids + [token_store.END_ID] for x in texts]
+
+
+def test_long_words_are_not_remembered():
+    codec = piece_codec.load_codec(piece_codec.default_model())
+    memo = word_memo.WordMemo()
+    for k in range(3):
+        texts = [f"short{k} " + "漢字仮名" * 40 + f"{k}", "of words"]
+        ids, counts = memo.encode(word_memo.units(pa.array(texts)), codec.new_words)
+        assert [codec.decode(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == texts
+    assert set(memo) == {"short0", "short1", "short2", "of", "words"} and memo.held > 0
+
+
 @pytest.mark.parametrize("top", [2, 100, 50257, 2**32])
 def test_packing(top):
     for n in (0, 1, 255, 256, 257, 3000):
@@ -203,7 +228,6 @@ def test_packing(top):
 def test_token_files(spark, docs, tmp_folder):
     docs.write.parquet(f"{tmp_folder}/documents.parquet")
     found = sorted(token_store.document_tokens(spark, tmp_folder).collect(), key=lambda r: (r.doc_id, r.start))
-    import os
     library = token_store.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).library
     start = 0
     for row in found:
