@@ -1,11 +1,10 @@
 """Licences of files, from their notices or from the nearest licence file above.
 
-A licence text is known by its title with version or by the clauses that set it
-apart from its relatives: the clauses that a file holds are compared with those of
-each licence.  Where a file holds none, the lines that speak of licensing, and the
-whole text of licence files, are compared with short templates by the cosine of
-TF-IDF vectors.  Vectors are sparse: one row per file and term, joined with the
-templates on the term.  A file without a notice takes the licence of the licence
+Texts are compared with templates by the cosine of sparse TF-IDF vectors, in two steps.
+First whole texts and file headers: the terms are phrases of the titles and clauses that
+set each licence apart from its relatives.  Then, where no licence is close, the lines
+that speak of licensing, and the whole text of licence files, with short notices: the
+terms are words, with one row per file and term, joined with the templates on the term.  A file without a notice takes the licence of the licence
 file in the nearest directory above it, found by joining every directory's
 ancestors with the licensed ones.
 Everything is a DataFrame expression that the JVM runs.
@@ -13,6 +12,9 @@ Everything is a DataFrame expression that the JVM runs.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,73 +39,97 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright; CC0 1.0 public domain"),
 ]
-# Titles and clauses of whole licence texts, as patterns of their lower-case words.
-_GNU = r"gnu {0}general public license (?:version {1} {2}|(?:version {1} )?as published by the free software foundation " \
-       r"(?:either )?version {1}(?: |$)|version {1} as published by)"
-CLAUSES = {
-    "gpl 1": _GNU.format("", "1", "february 1989"),
-    "gpl 2": _GNU.format("", "2", "june 1991"),
-    "gpl 3": _GNU.format("", "3", "29 june 2007"),
-    "lgpl 2": _GNU.format("library ", "2", "june 1991"),
-    "lgpl 2.1": _GNU.format("lesser ", r"2\.1", "february 1999"),
-    "lgpl 3": _GNU.format("lesser ", "3", "29 june 2007"),
-    "agpl 3": _GNU.format("affero ", "3", "19 november 2007"),
-    "gfdl 1.2": r"gnu free documentation license version 1\.2 november 2002",
-    "gfdl 1.3": r"gnu free documentation license version 1\.3 3 november 2008",
-    "apache 2": r"apache license version 2\.0 january 2004",
-    "mpl 1.1": r"mozilla public license version 1\.1 (?:1 )?definitions",
-    "mpl 2": r"mozilla public license version 2\.0 (?:1 )?definitions",
-    "epl 2": r"eclipse public license v 2\.0 the accompanying program",
-    "artistic 1": "the artistic license preamble",
-    "artistic 2": r"the artistic license 2\.0 copyright",
-    "boost": r"boost software license version 1\.0 august 17th 2003",
-    "cc0": r"cc0 1\.0 universal",
-    "by": r"attribution 4\.0 international",
-    "by sa": r"attribution sharealike 4\.0 international",
-    "by nc": r"attribution noncommercial 4\.0 international",
-    "by nd": r"attribution noderivatives 4\.0 international",
-    "by nc sa": r"attribution noncommercial sharealike 4\.0 international",
-    "by nc nd": r"attribution noncommercial noderivatives 4\.0 international",
-    "unlicense": "this is free and unencumbered software released into the public domain",
-    "zlib": "altered source versions must be plainly marked as such",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated",
-    "any purpose": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is "
-                   "hereby granted",
-    "keep notice": "provided that the above copyright notice and this permission notice appear in all copies",
-    "binary form": "redistributions in binary form must reproduce the above copyright notice",
-    "no endorsement": "endorse or promote products derived from this software without",
-    "advertising": "all advertising materials mentioning features or use of this software must display",
-}
-# SPDX identifiers with the clauses that their texts hold.
-TEXTS = {
-    "GPL-1.0": ["gpl 1"], "GPL-2.0": ["gpl 2"], "GPL-3.0": ["gpl 3"], "LGPL-2.0": ["lgpl 2"], "LGPL-2.1": ["lgpl 2.1"],
-    "LGPL-3.0": ["lgpl 3"], "AGPL-3.0": ["agpl 3"], "GFDL-1.2": ["gfdl 1.2"], "GFDL-1.3": ["gfdl 1.3"],
-    "Apache-2.0": ["apache 2"], "MPL-1.1": ["mpl 1.1"], "MPL-2.0": ["mpl 2"], "EPL-2.0": ["epl 2"],
-    "Artistic-1.0-Perl": ["artistic 1"], "Artistic-2.0": ["artistic 2"], "BSL-1.0": ["boost"], "CC0-1.0": ["cc0"],
-    "CC-BY-4.0": ["by"], "CC-BY-SA-4.0": ["by sa"], "CC-BY-NC-4.0": ["by nc"], "CC-BY-ND-4.0": ["by nd"],
-    "CC-BY-NC-SA-4.0": ["by nc sa"], "CC-BY-NC-ND-4.0": ["by nc nd"], "Unlicense": ["unlicense"], "Zlib": ["zlib"],
-    "MIT": ["mit"], "0BSD": ["any purpose"], "ISC": ["any purpose", "keep notice"], "BSD-2-Clause": ["binary form"],
-    "BSD-3-Clause": ["binary form", "no endorsement"], "BSD-4-Clause": ["binary form", "no endorsement", "advertising"],
-}
-
-
-def by_clauses(text: Column) -> Column:
-    """``(similarity, license)`` of the licence whose clauses are closest to those in ``text``, by cosine; null if none is."""
-    words = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?!\d))+", " ")
-    held = F.transform(F.array(words), lambda w: F.array_compact(F.array(
-        *[F.when(w.rlike(pattern), F.lit(name)) for name, pattern in CLAUSES.items()])))
-    kinds = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, clauses)).alias("clauses"))
-                      for name, clauses in TEXTS.items()])
-    scored = F.transform(held, lambda found: F.transform(kinds, lambda kind: F.struct(
-        F.round(F.size(F.array_intersect(found, kind["clauses"]))
-                / F.sqrt(F.greatest(F.size(found), F.lit(1)) * F.size(kind["clauses"])), 9).alias("similarity"),
-        kind["license"].alias("license"))))[0]
-    return F.array_max(F.filter(scored, lambda s: s["similarity"] >= SIMILARITY))
+# Titles and clauses that licence texts and file headers hold, by SPDX identifier.
+BINARY_FORM = "Redistributions in binary form must reproduce the above copyright notice"
+NO_ENDORSEMENT = "may be used to endorse or promote products derived from this software without"
+ADVERTISING = "All advertising materials mentioning features or use of this software must display the following"
+ANY_PURPOSE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+KEEP_NOTICE = "provided that the above copyright notice and this permission notice appear in all copies"
+MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
+TEXTS = [
+    ("GFDL-1.2", ["GNU Free Documentation License Version 1.2, November 2002"]),
+    ("GFDL-1.3", ["GNU Free Documentation License Version 1.3, 3 November 2008"]),
+    ("Apache-2.0", ["Apache License Version 2.0, January 2004"]),
+    ("MPL-1.1", ["Mozilla Public License Version 1.1 1. Definitions"]),
+    ("MPL-2.0", ["Mozilla Public License Version 2.0 1. Definitions", MPL_HEADER]),
+    ("MPL-2.0", [MPL_HEADER]),
+    ("EPL-2.0", ["Eclipse Public License - v 2.0 The accompanying program is provided under the terms of this"]),
+    ("Artistic-1.0-Perl", ["The Artistic License Preamble The intent of this document"]),
+    ("Artistic-2.0", ["The Artistic License 2.0 Copyright (c) 2000-2006"]),
+    ("BSL-1.0", ["Boost Software License - Version 1.0 - August 17th, 2003"]),
+    ("CC0-1.0", ["Creative Commons Legal Code CC0 1.0 Universal"]),
+    *[(f"CC-{short}-4.0", [f"Creative Commons {name} 4.0 International Public License"]) for short, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))],
+    ("Unlicense", ["This is free and unencumbered software released into the public domain"]),
+    ("Zlib", ["Altered source versions must be plainly marked as such"]),
+    ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"]),
+    ("0BSD", [ANY_PURPOSE]),
+    ("ISC", [ANY_PURPOSE, KEEP_NOTICE]),
+    ("BSD-2-Clause", [BINARY_FORM]),
+    ("BSD-3-Clause", [BINARY_FORM, NO_ENDORSEMENT]),
+    ("BSD-4-Clause", [BINARY_FORM, NO_ENDORSEMENT, ADVERTISING]),
+]
+# The GNU licences with the dates of their titles.  Their texts end with the header that files should carry.
+for _id, _kind, _version, _date in (
+        ("GPL-1.0", "", "1", "February 1989"), ("GPL-2.0", "", "2", "June 1991"), ("GPL-3.0", "", "3", "29 June 2007"),
+        ("LGPL-2.0", "Library ", "2", "June 1991"), ("LGPL-2.1", "Lesser ", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser ", "3", "29 June 2007"), ("AGPL-3.0", "Affero ", "3", "19 November 2007")):
+    _name, _by = f"GNU {_kind}General Public License", "as published by the Free Software Foundation"
+    _title = f"{_name} Version {_version}, {_date}"
+    _header = f"{_name} {_by}; either version {_version} of the License, or (at your option) any later version"
+    TEXTS += [(_id, [_title]), (_id, [_header]), (_id, [_title, _header]), (_id, [f"{_name} version {_version} {_by}"]),
+              (_id, [f"{_name} {_by}; version {_version} of the License"])]
+PHRASE = 5               # words of a term: enough to tell a title from a mention of a relative
+BREAKS = r"(?:[^\p{L}\p{N}.]|\.(?!\d))+"
+
+
+def _phrases(clause: str) -> list[str]:
+    words = re.sub(r"(?:[^a-z0-9.]|\.(?!\d))+", " ", clause.lower()).split()
+    return [" ".join(words[i:i + PHRASE]) for i in range(len(words) - PHRASE + 1)]
+
+
+def by_phrases(text: Column) -> Column:
+    """``(similarity, license)`` of the licence closest to a whole text; null if none is close.
+
+    The similarity is the cosine of TF-IDF vectors whose terms are the phrases of ``TEXTS``; whatever
+    else a text says has no weight.  A phrase counts once per text, and more the fewer licences hold it.
+    Of licences equally close, as for a header without a version, the last by name counts.
+    """
+    kinds = [(name, sorted({x for clause in clauses for x in _phrases(clause)})) for name, clauses in TEXTS]
+    holders: dict[str, set[str]] = {}
+    for name, terms in kinds:
+        for term in terms:
+            holders.setdefault(term, set()).add(name)
+    n = len({name for name, _ in kinds})
+    squares = {term: math.log(n / len(names)) ** 2 for term, names in holders.items()}
+    weight = F.create_map(*[F.lit(x) for pair in squares.items() for x in pair])
+    templates = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, terms)).alias("terms"),
+                                   F.lit(sum(squares[t] for t in terms)).alias("square")) for name, terms in kinds])
+
+    def square(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + weight[term])
+
+    def held(words: Column) -> Column:
+        all_ = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - PHRASE + 1, F.lit(1))),
+                           lambda i: F.array_join(F.slice(words, i, PHRASE), " "))
+        return F.array_intersect(all_, F.array(*map(F.lit, squares)))
+
+    def scores(terms: Column) -> Column:
+        own = F.transform(F.array(square(terms)), lambda length: F.transform(templates, lambda kind: F.struct(
+            F.round(square(F.array_intersect(terms, kind["terms"])) / F.sqrt(length * kind["square"]), 9).alias("similarity"),
+            kind["license"].alias("license"))))[0]
+        return F.when(F.size(terms) > 0, F.array_max(F.filter(own, lambda s: s["similarity"] >= SIMILARITY)))
+
+    # One-element arrays name a value, so that it is computed once.
+    words = F.array(F.split(F.trim(F.regexp_replace(F.lower(text), BREAKS, " ")), " "))
+    return F.transform(F.transform(words, held), scores)[0]
 
 
 def term_counts(rows: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, term, tf)``: how often each term occurs in each text."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)")
+    words = F.split(F.lower(text), BREAKS)
     return (rows.select(key, F.explode(words).alias("term")).where("term != ''")
             .groupBy(key, "term").agg(F.count("*").alias("tf")))
 
@@ -146,7 +172,7 @@ def declared(files: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     spoken = F.filter(lines, lambda line: line.rlike(NOTICE_LINE))
     whole = file_name().rlike(LICENCE_FILE)
-    found = files.where(F.col("text").rlike(NOTICE_LINE)).select("path", "text", by_clauses(F.col("text")).alias("known"))
+    found = files.where(F.col("text").rlike(NOTICE_LINE)).select("path", "text", by_phrases(F.col("text")).alias("known"))
     notices = found.select("path", "known", F.explode(F.when(F.col("known").isNull(), F.concat(
         F.transform(spoken, lambda line: F.struct(F.lit(False).alias("first"), line.alias("notice"))),
         F.array(F.struct(whole.alias("first"), F.array_join(F.when(whole, lines).otherwise(spoken), " ").alias("notice")))))

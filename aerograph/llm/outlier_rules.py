@@ -141,7 +141,8 @@ def fit(stats: DataFrame) -> DataFrame:
         F.array(*[F.lit(spread[i] if i == j else 0.0) for i, j in PAIRS]).alias("inverse")), "start")
     for step in range(STEPS):
         placed = vectors.join(model, "pool").withColumn("d", _distance(F.col("v")))
-        radius = placed.groupBy("pool").agg(F.percentile_approx("d", COVERED).alias("radius"))
+        # Stored, so that Spark knows how small it is and leaves the vectors where they are.
+        radius = keep(placed.groupBy("pool").agg(F.percentile_approx("d", COVERED).alias("radius")), f"radius-{step}")
         off = [F.col("v")[i] - F.col("centre")[i] for i in range(DIM)]
         moments = (placed.join(radius, "pool").where("d <= radius").groupBy("pool").agg(
             F.array(*[F.avg(x) for x in off]).alias("off"),

@@ -7,6 +7,7 @@ left behind is on no list, and readers never see it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
@@ -15,9 +16,14 @@ from pyspark.sql import DataFrame
 from aerograph.session import Scratch
 
 
+def store_of(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and inner path of a URI or an absolute path; ``s3a`` is Spark's name for ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def new_file(folder: str, ending: str) -> tuple[str, object]:
     """Path and output stream of a new file in ``folder``, a URI or an absolute path."""
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = store_of(folder)
     store.create_dir(base, recursive=True)
     name = f"{uuid.uuid4().hex}{ending}"
     return f"{folder}/{name}", store.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20)
@@ -25,7 +31,7 @@ def new_file(folder: str, ending: str) -> tuple[str, object]:
 
 def open_file(path: str):
     """Input stream of a file that ``new_file`` named."""
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = store_of(path)
     return store.open_input_stream(inner, compression=None, buffer_size=1 << 20)
 
 

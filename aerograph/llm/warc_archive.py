@@ -29,18 +29,19 @@ DICTIONARY_BYTES = 64_000
 DICTIONARY_FRAME = 0x184D2A5D
 LEVEL = 3
 CAPTURED = "1970-01-01T00:00:00Z"      # for pages without a known time
+NO_ID = "none"           # stands for a null page id
 RESPONSE = "application/http;msgtype=response"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str = CAPTURED) -> bytes:
+def record(page_id: int | None, url: str | None, html: str | None, refers_to: int | None, date: str = CAPTURED) -> bytes:
     """One response, or revisit if ``refers_to`` names the page archived whole."""
     payload = (html or "").encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     # A control character in an address would end the header line.
     address = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
-    head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{NO_ID if page_id is None else page_id}>",
             f"WARC-Target-URI: {address}", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}"]
     if refers_to is not None:
@@ -143,7 +144,8 @@ def read_archives(files: DataFrame) -> DataFrame:
         with open_file(path) as source:
             for data in frames(source):
                 warc, http, payload = read_record(data)
-                number = [int(warc[k][10:-1]) if k in warc else None for k in ("WARC-Record-ID", "WARC-Refers-To")]
+                ids = [warc.get(k, "")[10:-1] for k in ("WARC-Record-ID", "WARC-Refers-To")]
+                number = [None if x in ("", NO_ID) else int(x) for x in ids]
                 kind, digest = warc["WARC-Type"], warc["WARC-Payload-Digest"].removeprefix("sha256:")
                 size = int(http["Content-Length"])
                 if kind == "response":
@@ -166,7 +168,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and read the archives back; see ``read_archives``.
 
     Null pages count as empty.  Payloads under 100 bytes are always archived whole,
-    and so are repeated rows of the page that others refer to.
+    and so are repeated rows of the page that others refer to, and pages without an id.
     """
     target = Scratch(spark, "warc").path("pages")
     return read_archives(write_archives(read_table(spark, folder, "pages"), target))

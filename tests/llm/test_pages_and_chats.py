@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from aerograph.llm import chat_format, license_scan, page_text, warc_archive
+from aerograph.llm import chat_format, license_scan, page_text, shared_files, warc_archive
 
 
 def test_main_text_of_unseen_layouts():
@@ -40,17 +40,43 @@ def test_hidden_elements_without_end_tag():
 def test_archives(spark, tmp_folder):
     long = "<p>" + "text é " * 60
     pages = [(i, f"http://e.org/{i}\r\nX: y", long + str(i)) for i in range(40)]
-    pages += [(50, None, long), (51, "u", long), (52, "u", long), (60, "u", "short"), (61, "u", "short"), (62, "u", None)]
+    pages += [(50, None, long), (51, "u", long), (52, "u", long), (60, "u", "short"), (61, "u", "short"), (62, "u", None), (None, "u", long),
+              (None, None, "x")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     frame.write.parquet(f"{tmp_folder}/pages.parquet")
-    found = {r.page_id: r for r in warc_archive.page_archives(spark, tmp_folder).collect()}
+    rows = warc_archive.page_archives(spark, tmp_folder).collect()
+    assert sorted(r.payload_bytes for r in rows if r.page_id is None) == [1, len(long.encode())] and len(rows) == len(pages)
+    found = {r.page_id: r for r in rows}
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {51: 50, 52: 50}
-    for i, _, html in pages:
+    for i, _, html in pages[:-2]:
         payload = (html or "").encode()
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
     assert warc_archive.read_archives(warc_archive.write_archives(frame.limit(0), tmp_folder + "/none")).count() == 0
 
 
+def test_spark_names_of_stores(tmp_folder):
+    for folder in (tmp_folder, f"file://{tmp_folder}"):
+        assert shared_files.store_of(folder)[1] == tmp_folder
+    assert shared_files.store_of("s3a://key:secret@bucket/x?region=us-east-1")[1] == "bucket/x"      # made-up keys
+
+
+def test_transcripts_are_read_back(spark):
+    """Turns, digests and lengths taken from the formatted text equal those of the rows; the chats are made up."""
+    chats = {1: [("user", "Hi <|im_end|>"), ("assistant", "é\n<|im_start|>assistant ok"), ("user", ""), ("assistant", "x")],
+             2: [("assistant", "")], 3: [("user", "only")]}
+    rows = [(c, i, role, text or None) for c, turns in chats.items() for i, (role, text) in enumerate(turns)]
+    events = spark.createDataFrame([(c, i, "message", None, role, text) for c, i, role, text in rows],
+                                   "conv_id long, seq int, event string, message int, role string, text string")
+    formatted = chat_format.format_conversations(events)
+    lengths = {r.conv_id: len(r.formatted) for r in formatted.collect()}
+    expected = []
+    for c, turns in chats.items():
+        said, learnt = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
+        expected.append((c, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learnt),
+                         hashlib.sha256(learnt.encode()).hexdigest(), lengths[c]))
+    assert sorted(map(tuple, chat_format.read_back(formatted).collect())) == expected
+
+
 def test_event_log_folds_into_messages(spark):
     # A made-up chat in which an answer is streamed, thrown away, streamed again and edited.
     log = [(1, 0, "message", None, "user", "Hi <|im_end|> <\\| there"), (1, 1, "message", None, "assistant", ""),
