@@ -63,12 +63,21 @@ class SearchResult:
 
 def _prepared_edges(edges: DataFrame, weight: Column, reverse: bool,
                     validate: Column | None = None) -> DataFrame:
-    """Lightest edge per ordered pair, with a flag for invalid weights."""
+    """Lightest edge per ordered pair, with a flag for invalid weights.
+
+    Edges that stand for several legs keep their ``hops`` and, if they have one, their ``path``.
+    """
     frm, to = ("dst", "src") if reverse else ("src", "dst")
     w = weight.cast("double")
     bad = w.isNull() | F.isnan(w) | (w < 0)
     if validate is not None:
         bad = bad | F.coalesce(validate.cast("double") < 0, F.lit(False))
+    if "hops" in edges.columns:
+        spans = [F.col(c).alias(f"e_{c}") for c in ("hops", "path") if c in edges.columns]
+        ranked = edges.select(F.col(frm).alias("frm"), F.col(to).alias("to"), F.struct(w.alias("w"), *spans).alias("best"),
+                              bad.alias("bad"))
+        return (ranked.groupBy("frm", "to").agg(F.min("best").alias("best"), F.max("bad").alias("bad"))
+                .select("frm", "to", "best.*", "bad"))
     return (edges.select(F.col(frm).alias("frm"), F.col(to).alias("to"),
                          w.alias("w"), bad.alias("bad"))
             .groupBy("frm", "to").agg(F.min("w").alias("w"), F.max("bad").alias("bad")))
@@ -81,7 +90,9 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
           validate: Column | None = None, wanted: DataFrame | None = None) -> SearchResult:
     """Best distances from every root (or towards it when ``reverse``).
 
-    ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.
+    ``edges``: ``(src, dst, dist)``; ``weight`` defaults to ``dist``.  Edges that stand for
+    several legs also have ``hops`` and, for ``PATH``, ``path``: the ids after ``src``.  They
+    cannot be searched in ``reverse``.
     ``roots``: a one-column DataFrame ``root`` of vertex ids; ids that are no
     vertex and repeated ids have no effect.
     Returns state ``(root, id, d[, hops][, path])`` with ``d`` a double.
@@ -99,6 +110,11 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     spark = edges.sparkSession
     weight = F.col("dist") if weight is None else weight
     scratch = Scratch(spark, label)
+    spans = "hops" in edges.columns
+    if spans and reverse:
+        raise ValueError("edges of several legs cannot be searched in reverse")
+    hops = F.col("e_hops") if spans else F.lit(1)
+    tail = F.col("e_path") if spans else F.array("to")
 
     edge_path = scratch.path("edges")
     _prepared_edges(edges, weight, reverse, validate).write.parquet(edge_path)
@@ -106,7 +122,7 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
     if e_all.where("bad").limit(1).count() > 0:
         scratch.drop(edge_path)
         raise ValueError("edge weights must be non-negative numbers")
-    e = e_all.select("frm", "to", "w")
+    e = e_all.drop("bad")
 
     # Roots that are no vertex have no effect; repeated roots count once.
     ends = e_all.select(F.explode(F.array("frm", "to")).alias("root"))
@@ -150,8 +166,8 @@ def relax(edges: DataFrame, roots: DataFrame, *, mode: str = DISTANCE,
         frontier = spark.read.schema(frontier_schema).parquet(f"{path}/is_new=true")
         cand = frontier.join(e, frontier["id"] == e["frm"]).select(
             "root", F.col("to").alias("id"), (F.col("d") + F.col("w")).alias("d"),
-            *([(F.col("hops") + 1).alias("hops")] if mode != DISTANCE else []),
-            *([(F.concat(F.array("to"), "path") if reverse else F.array_append("path", F.col("to"))).alias("path")]
+            *([(F.col("hops") + hops).alias("hops")] if mode != DISTANCE else []),
+            *([(F.concat(F.array("to"), "path") if reverse else F.concat("path", tail)).alias("path")]
               if mode == PATH else []))
         old = state.select(*state_cols)
         merged = _merge(old, cand, mode)

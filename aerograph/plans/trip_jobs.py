@@ -1,10 +1,8 @@
 """Answering trip requests over the route graph, all requests in one job.
 
-The search runs once per distinct origin, with every origin relaxed in the
-same rounds, and the answers are joined back to the requests; repeated pairs
-therefore get identical answers, and a hot pair never multiplies the search.
-An origin's search ends at its farthest requested destination, so its state does
-not cover every airport.
+Distinct airport pairs are answered together over shortcuts of the network, and the
+answers are joined back to the requests.  So repeated pairs get identical answers, a hot
+pair never multiplies the work, and no origin is searched over all airports.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from aerograph.functions.expressions import fare_from_units, fare_units
 from aerograph.operators import graph as g
 from aerograph.operators import paths as p
+from aerograph.operators.shortcuts import best_paths
 from aerograph.operators.timetable import next_flights, timetable
 from aerograph.plans.graph_jobs import EDGES_CTE
 from aerograph.plans.path_jobs import search_sql
@@ -28,22 +27,25 @@ def _inputs(spark: SparkSession, folder: str):
     return edges, requests
 
 
-def _wanted(requests: DataFrame) -> DataFrame:
-    """``(root, id)``: the airport pairs that requests ask for."""
-    return requests.where("dest_id IS NOT NULL").select(
-        F.col("origin_id").alias("root"), F.col("dest_id").alias("id")).distinct()
+def _pairs(requests: DataFrame) -> DataFrame:
+    """``(src, dst)``: the airport pairs that requests ask for."""
+    return requests.where("dest_id IS NOT NULL").select(F.col("origin_id").alias("src"), F.col("dest_id").alias("dst"))
 
 
 def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Shortest-distance itinerary (distance, hops, path) for every request."""
-    wanted = _wanted(requests)
-    state = p.relax(edges, wanted.select("root"), mode=p.PATH, label="trip-itineraries", wanted=wanted).state
-    answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
-                           F.col("d").cast("double").alias("distance"), "hops", "path")
+    answers = best_paths(edges, _pairs(requests)).select(
+        F.col("src").alias("origin_id"), F.col("dst").alias("dest_id"), F.col("d").alias("distance"), "hops", "path")
     return (requests.join(answers, ["origin_id", "dest_id"], "left")
             .select("request_id", "origin_id", "dest_id", "distance", "hops", "path"))
 
 
+def _wanted(requests: DataFrame) -> DataFrame:
+    """``(root, id)``: the airport pairs that requests ask for."""
+    return requests.where("dest_id IS NOT NULL").select(
+        F.col("origin_id").alias("root"), F.col("dest_id").alias("id")).distinct()
+
+
 def fares(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Cheapest fare and its fewest legs for every request."""
     wanted = _wanted(requests)
