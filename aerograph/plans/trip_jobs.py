@@ -40,19 +40,11 @@ def itineraries(edges: DataFrame, requests: DataFrame) -> DataFrame:
             .select("request_id", "origin_id", "dest_id", "distance", "hops", "path"))
 
 
-def _wanted(requests: DataFrame) -> DataFrame:
-    """``(root, id)``: the airport pairs that requests ask for."""
-    return requests.where("dest_id IS NOT NULL").select(
-        F.col("origin_id").alias("root"), F.col("dest_id").alias("id")).distinct()
-
-
 def fares(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Cheapest fare and its fewest legs for every request."""
-    wanted = _wanted(requests)
-    state = p.relax(edges, wanted.select("root"), mode=p.DISTANCE_HOPS, weight=fare_units(F.col("dist")),
-                    validate=F.col("dist"), label="trip-fares", wanted=wanted).state
-    answers = state.select(F.col("root").alias("origin_id"), F.col("id").alias("dest_id"),
-                           fare_from_units(F.col("d")).alias("fare"), F.col("hops").alias("legs"))
+    answers = best_paths(edges, _pairs(requests), p.DISTANCE_HOPS, fare_units(F.col("dist"))).select(
+        F.col("src").alias("origin_id"), F.col("dst").alias("dest_id"), fare_from_units(F.col("d")).alias("fare"),
+        F.col("hops").alias("legs"))
     return (requests.join(answers, ["origin_id", "dest_id"], "left")
             .select("request_id", "fare", "legs"))
 

@@ -39,4 +39,5 @@ def test_requests_do_not_search_the_network_from_each_origin(spark, monkeypatch)
     monkeypatch.setattr(p, "relax", counted)
     monkeypatch.setattr(shortcuts, "relax", counted)
     assert trip_jobs.itineraries(edges, requests).where("distance = 224 and hops = 3").count() == 200
+    assert trip_jobs.fares(edges, requests).where("legs = 3").count() == 200
     assert sum(kept) < 200
