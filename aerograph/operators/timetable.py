@@ -91,20 +91,21 @@ def late_aircraft(flights: DataFrame) -> DataFrame:
 
     The feeder is the aircraft's last flight into the origin that was scheduled to depart
     earlier.  Arrivals and departures of an aircraft at an airport are read in order of time,
-    each departure after all earlier arrivals; equal times are first summed up.
+    each departure after all earlier arrivals.  They go to that order as they are: hardly any
+    two share a time, so summing them up first would only fill memory.
     """
     known = flights.where("tailnum is not null and fl_date is not null and crsdeptime is not null")
-    stop = ["tailnum", "fl_date", "airport", "crsdeptime"]
-    late_out = F.col("depdelaymins") > LATE_MINUTES
-    events = (known.select("tailnum", "fl_date", F.explode(F.array(
-        F.struct(F.col("org_id").alias("airport"), F.lit(False).alias("arrives")),
-        F.struct(F.col("dest_id").alias("airport"), F.lit(True).alias("arrives")))).alias("end"), "crsdeptime", "arrdelay", "depdelaymins")
-        .select("*", "end.*").where("airport is not null")
-        .groupBy(*stop, "arrives").agg(F.max("arrdelay").alias("arrdelay"), F.count("*").alias("n"), F.count_if(late_out).alias("late")))
-    # At equal times departures come first, so they do not see those arrivals.
-    before = Window.partitionBy("tailnum", "fl_date", "airport").orderBy("crsdeptime", "arrives")
+    late_out = F.coalesce(F.col("depdelaymins") > LATE_MINUTES, F.lit(False))
+    events = (known.select("tailnum", "fl_date", "crsdeptime", F.explode(F.array(
+        F.struct(F.col("org_id").alias("airport"), F.lit(False).alias("arrives"), F.lit(None).cast("double").alias("arrdelay"),
+                 late_out.cast("int").alias("late")),
+        F.struct(F.col("dest_id").alias("airport"), F.lit(True).alias("arrives"), "arrdelay", F.lit(0).alias("late")))).alias("end"))
+        .select("tailnum", "fl_date", "crsdeptime", "end.*").where("airport is not null"))
+    # At equal times departures come first, so they do not see those arrivals; the largest delay comes last.
+    before = (Window.partitionBy("tailnum", "fl_date", "airport").orderBy("crsdeptime", "arrives", F.asc_nulls_first("arrdelay"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     feeder = F.last(F.when(F.col("arrives"), F.struct("arrdelay")), ignorenulls=True).over(before)
-    fed = events.withColumn("feeder", feeder).where("not arrives and feeder is not null")
+    fed = events.withColumn("feeder", feeder).where("not arrives and feeder is not null").withColumn("n", F.lit(1))
     late, on_time = F.col("feeder.arrdelay") > LATE_MINUTES, F.col("feeder.arrdelay") <= LATE_MINUTES
 
     def total(condition, count):
