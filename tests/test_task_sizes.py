@@ -1,10 +1,18 @@
 """How much single tasks of the flight jobs hold; the rows are made up for the tests."""
 
-from aerograph.operators import timetable
+from aerograph.operators import delay_model, timetable
 
 FLIGHT = "tailnum string, fl_date date, crsdeptime double, org_id long, dest_id long, arrdelay double, depdelaymins double"
 
 
+def test_model_rows_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(delay_model, "TASK_ROWS", 100)
+    rows = spark.range(0, 2000, 1, 1).selectExpr(
+        "date'2026-01-01' as fl_date", "double(id) as flnum_num", "'a' as org_key", "'b' as dest_key", "9D as distance", "1D as elapsed")
+    sizes = delay_model.dealt_out(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 2000 and max(sizes) < 200
+
+
 def test_aircraft_events_are_not_summed_up_before_they_are_sorted(spark):
     found = timetable.late_aircraft(spark.createDataFrame([], FLIGHT))
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
