@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,48 +29,45 @@ MIN_DOCUMENTS = 10           # documents of a language that hold a kept term
 TOP_TERMS = 10               # terms reported for each source
 SCALE = 10**9
 TABLE_BYTES = 100_000_000    # stripes that a task holds before it writes them out
+ENTRY_BYTES = 150            # a term with its count in a table
 # Letters are A-Z, a-z and all characters beyond ASCII; every other byte ends a term.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 _STRIPES = "lang string, term string, documents long, counts array<struct<source: string, n: long>>"
 
 
 def _stripes(batches):
-    tables, size = defaultdict(dict), 0
+    # Terms by (language, source), and by language the documents that hold them.
+    counts, documents, size = defaultdict(Counter), defaultdict(Counter), 0
     for part in slices(batches, "text"):
         for lang, source, text in zip(*(part.column(c).to_pylist() for c in ("lang", "source", "text"))):
-            table = tables[lang]
-            for term, n in Counter(text.encode().translate(_TERM_BYTES).split()).items():
-                stripe = table.get(term)
-                if stripe is None:
-                    stripe = table[term] = [0, {}]
-                    size += len(term) + 400
-                stripe[0] += 1
-                counts = stripe[1]
-                if source in counts:
-                    counts[source] += n
-                else:
-                    counts[source] = n
-                    size += 100
-        if size > TABLE_BYTES:
-            yield from _written(tables)
-            tables, size = defaultdict(dict), 0
-    yield from _written(tables)
-
-
-def _written(tables: dict):
-    for lang, table in tables.items():
-        terms = list(table)
-        for a in range(0, len(terms), 10_000):
-            some = terms[a:a + 10_000]
-            stripes = [table[t] for t in some]
-            at = np.cumsum([0] + [len(s[1]) for s in stripes], dtype=np.int32)
-            counts = pa.StructArray.from_arrays([pa.array([k for s in stripes for k in s[1]], pa.string()),
-                                                 pa.array([n for s in stripes for n in s[1].values()], pa.int64())],
-                                                ["source", "n"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(some), pa.string()), pa.array([t.decode() for t in some], pa.string()),
-                 pa.array([s[0] for s in stripes], pa.int64()), pa.ListArray.from_arrays(pa.array(at), counts)],
-                names=["lang", "term", "documents", "counts"])
+            terms, own, every = text.encode().translate(_TERM_BYTES).split(), counts[lang, source], documents[lang]
+            size -= len(own) + len(every)
+            own.update(terms)
+            every.update(set(terms))
+            size += len(own) + len(every)
+        if size * ENTRY_BYTES > TABLE_BYTES:
+            yield from _written(counts, documents)
+            counts, documents, size = defaultdict(Counter), defaultdict(Counter), 0
+    yield from _written(counts, documents)
+
+
+def _written(counts: dict, documents: dict):
+    for lang, table in documents.items():
+        place = dict(zip(table, range(len(table))))
+        sources = [(source, own) for (other, source), own in counts.items() if other == lang]
+        rows = np.concatenate([np.fromiter(map(place.__getitem__, own), np.int64, len(own)) for _, own in sources])
+        n = np.concatenate([np.fromiter(own.values(), np.int64, len(own)) for _, own in sources])
+        names = np.repeat(np.arange(len(sources)), [len(own) for _, own in sources])
+        order = np.argsort(rows, kind="stable")
+        at = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(table)))]).astype(np.int32)
+        cells = pa.StructArray.from_arrays([pa.array([source for source, _ in sources], pa.string()).take(pa.array(names[order])),
+                                            pa.array(n[order])], ["source", "n"])
+        stripes = pa.RecordBatch.from_arrays(
+            [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(table), np.int64))),
+             pa.array(list(table), pa.binary()).cast(pa.string()), pa.array(list(table.values()), pa.int64()),
+             pa.ListArray.from_arrays(pa.array(at), cells)], names=["lang", "term", "documents", "counts"])
+        for a in range(0, len(table), 10_000):
+            yield stripes.slice(a, 10_000)
 
 
 def shares(counts: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -100,13 +98,12 @@ def _divergences(batches):
 
 def _of_language(lang: str, sources: list[dict], part: pa.RecordBatch):
     names = [s["source"] for s in sources]
-    column = {name: k for k, name in enumerate(names)}
     totals = np.array([s["n"] for s in sources], np.int64)
-    terms, stripes = part.column("term").to_pylist(), part.column("counts").to_pylist()
+    terms, stripes = part.column("term").to_pylist(), part.column("counts")
+    cells = stripes.flatten()
     counts = np.zeros((len(terms), len(names)), np.int64)
-    for row, stripe in enumerate(stripes):
-        for cell in stripe:
-            counts[row, column[cell["source"]]] += cell["n"]
+    np.add.at(counts, (np.repeat(np.arange(len(terms)), pc.list_value_length(stripes).to_numpy()),
+                       pc.index_in(cells.field("source"), pa.array(names, pa.string())).to_numpy()), cells.field("n").to_numpy())
     vocabulary = part.column("vocabulary")[0].as_py()
     p = shares(counts, totals, vocabulary)
     q = shares(counts.sum(1), totals.sum(), vocabulary)
@@ -115,6 +112,8 @@ def _of_language(lang: str, sources: list[dict], part: pa.RecordBatch):
         value = divergence(p[:, k], q)
         over = np.flatnonzero((counts[:, k] > 0) & (p[:, k] > q))
         # No term beyond the first of this part can be among the first of all.
+        if len(over) > TOP_TERMS:
+            over = over[value[over] >= np.partition(value[over], -TOP_TERMS)[-TOP_TERMS]]
         over = sorted(over.tolist(), key=lambda i: (-value[i], terms[i].encode()))[:TOP_TERMS]
         items = names + [terms[i] for i in over]
         yield pa.RecordBatch.from_arrays(
