@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerograph.session import Scratch
+
 CONNECT_MINUTES = 45         # least time between two flights of an itinerary
 LATE_MINUTES = 15            # delays above this count as late
 
@@ -32,22 +34,46 @@ def timetable(flights: DataFrame, airports: DataFrame) -> DataFrame:
             .select("org_id", "dest_id", "departs_at", later(F.col("departs_at"), F.col("crselapsedtime")).alias("arrives_at")))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, for steps that read it more than once."""
+    df.write.parquet(path := Scratch(df.sparkSession, "timetable").path(name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def connections(legs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``origin_id, via, dest_id``: the airports where travellers of ``pairs`` can change planes.
+
+    Each pair looks through the routes of the end that has fewer, so a large hub does not
+    list all its routes for every small airport that it is asked for with.
+    """
+    routes = _stored(legs.select("org_id", "dest_id").distinct(), "routes")
+    out = routes.select(F.col("org_id").alias("origin_id"), F.col("dest_id").alias("via"))
+    into = routes.select(F.col("org_id").alias("via"), "dest_id")
+    sized = (pairs.join(out.groupBy("origin_id").agg(F.count("*").alias("n_out")), "origin_id")
+             .join(into.groupBy("dest_id").agg(F.count("*").alias("n_into")), "dest_id"))
+    from_origin = sized.where("n_out <= n_into").join(out, "origin_id").join(into, ["via", "dest_id"], "left_semi")
+    from_dest = sized.where("n_out > n_into").join(into, "dest_id").join(out, ["origin_id", "via"], "left_semi")
+    return from_origin.unionByName(from_dest).select("origin_id", "via", "dest_id")
+
+
 def itineraries(legs: DataFrame, pairs: DataFrame, connect: int = CONNECT_MINUTES) -> DataFrame:
     """``origin_id, dest_id, departs_at, arrives_at, legs, via``: all direct flights of ``pairs``
     and, for every flight that can end a connection, the latest flight that reaches it.
 
     No other first flight can be better: it would leave earlier and arrive no sooner.  That
     flight is found in one pass over the arrivals and departures between an origin
-    and a connecting airport, in order of time.
+    and a connecting airport, in order of time.  Connecting airports are found from the routes
+    first, so flights are only repeated for origins that they can serve.
     """
     direct = (legs.join(pairs, (F.col("org_id") == F.col("origin_id")) & (legs["dest_id"] == pairs["dest_id"]), "left_semi")
               .select(F.col("org_id").alias("origin_id"), "dest_id", "departs_at", "arrives_at",
                       F.lit(1).alias("legs"), F.lit(None).cast("long").alias("via")))
-    routes = legs.select(F.col("org_id").alias("origin_id"), F.col("dest_id").alias("via")).distinct()
-    second = (legs.withColumnRenamed("org_id", "via").join(pairs, "dest_id").join(routes, ["origin_id", "via"], "left_semi")
+    changes = _stored(connections(legs, pairs), "connections")
+    second = (legs.withColumnRenamed("org_id", "via").join(changes, ["via", "dest_id"])
               .select("origin_id", "via", (F.col("departs_at") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(connect))).alias("at"),
                       F.lit(None).cast("timestamp_ntz").alias("first_departs"), "dest_id", "arrives_at"))
-    first = (legs.join(pairs.select(F.col("origin_id").alias("org_id")).distinct(), "org_id", "left_semi")
+    served = changes.select(F.col("origin_id").alias("org_id"), F.col("via").alias("dest_id")).distinct()
+    first = (legs.join(served, ["org_id", "dest_id"], "left_semi")
              .select(F.col("org_id").alias("origin_id"), F.col("dest_id").alias("via"), F.col("arrives_at").alias("at"),
                      F.col("departs_at").alias("first_departs"), F.lit(None).cast("long").alias("dest_id"),
                      F.lit(None).cast("timestamp_ntz").alias("arrives_at")))
@@ -73,7 +99,7 @@ def next_flights(requests: DataFrame, legs: DataFrame, connect: int = CONNECT_MI
     asks = F.coalesce((F.col("origin_id") != F.col("dest_id")) & F.col("requested_at").isNotNull(), F.lit(False))
     asked = requests.where(asks)
     best = F.struct("arrives_at", "legs", (-F.unix_micros(F.col("departs_at").cast("timestamp"))).alias("early"), "via", "departs_at")
-    options = (itineraries(legs, asked.select(*pair).distinct(), connect)
+    options = (_stored(itineraries(legs, asked.select(*pair).distinct(), connect), "itineraries")
                .select(*pair, F.col("departs_at").alias("at"), best.alias("best"), F.lit(None).cast("long").alias("request_id")))
     events = options.unionByName(asked.select(*pair, F.col("requested_at").alias("at"), F.lit(None).cast(
         options.schema["best"].dataType).alias("best"), "request_id")).select("*", day)
