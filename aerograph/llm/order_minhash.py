@@ -6,13 +6,16 @@ keeps them in text order, so two texts share it when they have the same windows
 in the same order: a sign of small edit distance.  Texts that share a sketch are
 aligned, and linked if enough windows match along the alignment.
 
-No bucket is expanded into all its pairs.  Every member of a bucket is aligned with
-one leader only, the member whose sketches are most common: the source of a family
-of copies rather than one of them.  Two texts may still be similar to each other
-and not to their leaders.  So members that are unlike a leader of theirs are dealt anew,
+Most links are found without comparing all pairs of a bucket.  Every member is first aligned
+with one leader only, the member whose sketches are most common: the source of a family
+of copies rather than one of them.  Members that are unlike a leader of theirs are dealt anew,
 by two sketches at once and then by three.  Such buckets hold closer relatives and have
-other leaders.  The number of levels is fixed, however large a bucket is.  Classes are the
-connected components of all links.
+other leaders.
+
+Two texts may still be similar to each other and not to their leaders.  So members of a bucket
+that are not in one class by then are all compared by outline: counts of their windows
+that tell most unlike pairs apart and never reject a similar one.  The pairs that are left are
+aligned as well.  Classes are the connected components of all links.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ COMMON = 2               # sketches that texts must share to be aligned
 LEVELS = 3               # sketches that make up a bucket of the last level
 STRIDES = (1, 3, 7)      # distances between the sketches that make up one bucket
 MEMBERS = 2000           # texts that are aligned with one copy of their leader
+BINS = 256               # window counts in an outline
+BLOCK = 500              # texts of a bucket whose outlines are compared with those of another block at a time
 # A pair at the threshold shares one sketch with probability about 0.8 ** SAMPLE = 0.41,
 # and fewer than two of the twenty with about 0.0004.
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -58,6 +63,13 @@ def sketches(values: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def outlines(found: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many windows of each text fall into each of ``BINS`` bins, 255 at most."""
+    rows = len(at) - 1
+    bins = np.repeat(np.arange(rows) * BINS, np.diff(at)) + (mix(found) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=rows * BINS), 255).astype(np.uint8).reshape(rows, BINS)
+
+
 def _sketch_texts(texts: Texts, _: pa.Array) -> list:
     words = texts.word_hashes()
     found, at = windows(words, texts.word_at, WINDOW)
@@ -69,7 +81,9 @@ def _sketch_texts(texts: Texts, _: pa.Array) -> list:
         own = words[a:b] ^ place[a:b]
         digests.append(int(b - a).to_bytes(4, "big") + mix(own).sum().tobytes() + mix(own + np.uint64(7)).sum().tobytes())
         keys.append(sketches(labelled[c:d]))
-    return [pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+    counts = [row.tobytes() for row in outlines(found, at)]
+    return [pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(np.diff(at), pa.int64()),
+            pa.array(counts, pa.binary())]
 
 
 def matching_windows(a: np.ndarray, b: np.ndarray) -> int:
@@ -171,6 +185,47 @@ def leader_pairs(members: DataFrame) -> DataFrame:
     return members.join(leaders, "key").where("a != id").select("key", "a", F.col("id").alias("b"))
 
 
+def possible_pairs(group: pa.Table) -> pa.Table:
+    """``(a, b)``: texts of a bucket that may be similar and are not in one class.
+
+    The rows are one block of the bucket, or two whose texts are compared with each other.
+    Bins that differ by more than linked texts may leave unmatched rule a pair out.
+    """
+    group = group.sort_by("size")
+    ids, classes, size, block = (group.column(name).to_numpy() for name in ("id", "class", "size", "block"))
+    counts = np.frombuffer(b"".join(group.column("outline").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    keys = group.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    one_block = block.min() == block.max()
+    ends = np.searchsorted(size, size / SIMILARITY + 1e-9, "right")
+    found = []
+    for i, end in enumerate(ends):
+        others = np.arange(i + 1, end)
+        others = others[(classes[i + 1:end] != classes[i]) & (one_block | (block[i + 1:end] != block[i]))]
+        others = others[(keys[others] == keys[i]).sum(axis=1) >= COMMON]
+        both = size[others] + size[i]
+        unmatched = both - 2 * np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
+        others = others[np.abs(counts[others] - counts[i]).sum(axis=1) <= unmatched]
+        found += [(min(ids[i], b), max(ids[i], b)) for b in ids[others]]
+    return pa.table([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def pairs_between_classes(led: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(a, b)``: all pairs of ``texts (id, class, size, keys, outline)`` that share buckets, are not
+    in one class and may be similar; ``led`` has every bucket's leader with each other member.
+
+    Large buckets are cut into blocks, and every two blocks meet in a group of their own.
+    """
+    classes = texts.select("id", "class")
+    mixed = (led.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+             .where("class_a != class_b").select("key").distinct())
+    members = led.join(mixed, "key", "left_semi").select("key", F.explode(F.array("a", "b")).alias("id")).distinct()
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = (members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("key", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (dealt.join(texts, "id").groupBy("key", "low", "high").applyInArrow(possible_pairs, "a long, b long").distinct())
+
+
 def either_way(pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
@@ -190,12 +245,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         df.write.parquet(path := scratch.path(name))
         return spark.read.schema(df.schema).parquet(path)
 
-    fields = [T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
+              T.StructField("size", T.LongType()), T.StructField("outline", T.BinaryType())]
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = keep(with_columns(docs, "text", fields, _sketch_texts).drop("text"), "sketches")
-    firsts = keep(sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys")),
-                  "texts")
-    texts = firsts.where("first is not null and size(keys) > 0").select(F.col("first").alias("id"), "keys")
+    firsts = keep(sketched.groupBy("digest").agg(F.min("doc_id").alias("first"), *[
+        F.any_value(name).alias(name) for name in ("keys", "size", "outline")]), "texts")
+    outlined = firsts.where("first is not null and size(keys) > 0").withColumnRenamed("first", "id").drop("digest")
+    texts = outlined.select("id", "keys")
     left = texts
     tried = links = spark.createDataFrame([], "a long, b long")
     for level in range(1, LEVELS + 1):
@@ -205,6 +262,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             # The one join that moves all texts; later levels need no others.  It has the same plan at every size.
             some = led.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             docs = keep(docs.join(some.hint("merge"), "doc_id", "left_semi"), "suspects")
+            buckets = led
         # In either order: a pair that was aligned before is not aligned again.
         pairs = led.select("a", "b").distinct().join(either_way(tried), ["a", "b"], "left_anti")
         common = F.size(F.array_intersect("keys", "keys_b"))
@@ -216,6 +274,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         if level < LEVELS:
             unlike = led.join(either_way(links), ["a", "b"], "left_anti").select(F.col("b").alias("id")).distinct()
             left = keep(texts.join(unlike, "id", "left_semi"), f"left-{level}")
+    known = keep(connected_components(links).select("id", "component"), "known")
+    outlined = outlined.join(known, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
+    rest = keep(pairs_between_classes(buckets, outlined).join(either_way(tried), ["a", "b"], "left_anti"), "pairs-rest")
+    links = known.select(F.col("component").alias("a"), F.col("id").alias("b")).unionByName(keep(compare(rest, docs), "links-rest"))
     classes = connected_components(links).select(F.col("id").alias("first"), "component")
     names = firsts.join(classes, "first", "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     return sketched.join(names, "digest").select("doc_id", "class_id")

@@ -99,6 +99,28 @@ def test_pair_within_a_longer_family(spark):
     assert classes[1000] == classes[1001] == 1000 and {classes[i] for i in range(200)} == {0}
 
 
+def test_text_between_a_family_and_a_shorter_text(spark):
+    """A text that is like all its leaders still links a shorter one that is not; the words are made up for the test."""
+    words = [f"word0.{i}" for i in range(204)]
+    rows = [(i, " ".join([*words, f"new{i}"])) for i in range(30)]
+    rows += [(100, " ".join(words[:202])), (101, " ".join(words[:164]))]
+    classes = {r.doc_id: r.class_id for r in order_minhash.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(classes.values()) == {0}
+
+
+def test_outlines_rule_out_no_similar_pair():
+    """Of texts that share sketches, those that align well enough are never rejected by their outlines."""
+    for _ in range(100):
+        a = np.array([rng.randrange(1000) for _ in range(rng.randint(5, 300))], np.uint64)
+        b = np.array([x for x in a.tolist() if rng.random() > 0.15] or [1], np.uint64)
+        group = pa.table({"id": [1, 2], "class": [1, 2], "size": [len(a), len(b)], "block": [0, 0],
+                          "keys": [[0] * order_minhash.SKETCHES] * 2,
+                          "outline": [order_minhash.outlines(x, np.array([0, len(x)]))[0].tobytes() for x in (a, b)]})
+        if order_minhash.matching_windows(a, b):
+            assert order_minhash.possible_pairs(group).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_alignment_against_dynamic_programming():
     for _ in range(200):
         a = np.array([rng.randrange(40) for _ in range(rng.randint(1, 40))], np.uint64)
