@@ -1,10 +1,11 @@
 """Near-duplicate documents by order min-hash and banded alignment.
 
-A text is its sequence of five-word windows, each labelled with how often the
-same window came before.  A sketch takes the windows with the least hashes and
-keeps them in text order, so two texts share it when they have the same windows
-in the same order: a sign of small edit distance.  Texts that share a sketch are
-aligned, and linked if enough windows match along the alignment.
+A text is its sequence of five-word windows.  A sketch takes the distinct windows
+with the least hashes and keeps them in text order, so two texts share it when they
+have the same windows in the same order: a sign of small edit distance.  A window that
+a text repeats counts once, as texts with only a repeated phrase in common are not similar.
+Texts that share sketches are aligned, and linked if enough windows match along the
+alignment and enough distinct ones agree.
 
 Most links are found without comparing all pairs of a bucket.  Every member is first aligned
 with one leader only, the member whose sketches are most common: the source of a family
@@ -47,7 +48,7 @@ _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def sketches(values: np.ndarray) -> np.ndarray:
-    """The ``SKETCHES`` keys of one text's labelled windows; none for an empty text."""
+    """The ``SKETCHES`` keys of one text's distinct windows; none for an empty text."""
     if not len(values):
         return np.zeros(0, np.int64)
     keys = np.arange(SKETCHES, dtype=np.uint64)
@@ -73,14 +74,14 @@ def outlines(found: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _sketch_texts(texts: Texts, _: pa.Array) -> list:
     words = texts.word_hashes()
     found, at = windows(words, texts.word_at, WINDOW)
-    labelled = mix(found + repeats(found, at)[0].astype(np.uint64))
+    hashed, first = mix(found), repeats(found, at)[0] == 0
     digests, keys = [], []
     place = mix(np.arange(len(words), dtype=np.uint64) - np.repeat(texts.word_at[:-1], np.diff(texts.word_at))
                 .astype(np.uint64))
     for a, b, c, d in zip(texts.word_at, texts.word_at[1:], at, at[1:]):
         own = words[a:b] ^ place[a:b]
         digests.append(int(b - a).to_bytes(4, "big") + mix(own).sum().tobytes() + mix(own + np.uint64(7)).sum().tobytes())
-        keys.append(sketches(labelled[c:d]))
+        keys.append(sketches(hashed[c:d][first[c:d]]))
     counts = [row.tobytes() for row in outlines(found, at)]
     return [pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(np.diff(at), pa.int64()),
             pa.array(counts, pa.binary())]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aerograph.llm import order_minhash, outlier_rules, piece_codec, quality_gam, template_match, token_store, word_memo
+from aerograph.llm.text_arrays import Texts
 
 rng = random.Random(5)
 WORDS = [f"{a}{b}" for a in "kor mal ten sil ver dun pra lo".split() for b in "an el is um or ta".split()]
@@ -109,6 +110,13 @@ def test_text_between_a_family_and_a_shorter_text(spark):
     assert set(classes.values()) == {0}
 
 
+def test_texts_with_only_a_repeated_phrase_in_common_do_not_meet():
+    """However often texts repeat one phrase, it does not bring them together; the words are made up for the test."""
+    texts = [" ".join([*(f"word{i}.{k}" for k in range(100)), *["same phrase again."] * 300]) for i in range(40)]
+    keys = order_minhash._sketch_texts(Texts(pa.array(texts)), None)[1].to_pylist()
+    assert not [1 for i, one in enumerate(keys) for two in keys[:i] if len({*one} & {*two}) >= order_minhash.COMMON]
+
+
 def test_outlines_rule_out_no_similar_pair():
     """Of texts that share sketches, those that align well enough are never rejected by their outlines."""
     for _ in range(100):
